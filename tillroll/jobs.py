@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import checks as _checks
 from tillroll.operators import dedupe as _dedupe
+from tillroll.plans import analytics as _analytics
+from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
 from tillroll.plans import reports as _reports
 from tillroll.sources.export import read_export
@@ -117,3 +120,132 @@ def customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return _reports.country_product_revenue(tables(spark, source_dir))
+
+
+def _numbered(spark: SparkSession, source_dir: str) -> _load.Tables:
+    return _load.numbered_tables(prepared(spark, source_dir))
+
+
+def _table_map(t: _load.Tables) -> dict[str, DataFrame]:
+    return {"customers": t.customers, "products": t.products, "invoices": t.invoices, "invoice_lines": t.lines}
+
+
+def customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.customer_lifetime(tables(spark, source_dir))
+
+
+def customer_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.customer_order_stats(tables(spark, source_dir))
+
+
+def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.invoice_totals(tables(spark, source_dir))
+
+
+def customer_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.customer_avg_order_value(tables(spark, source_dir))
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.monthly_active_customers(tables(spark, source_dir))
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.customer_cohorts(tables(spark, source_dir))
+
+
+def invoices_in_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.invoices_in_period(tables(spark, source_dir))
+
+
+def monthly_revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.monthly_revenue_by_country(tables(spark, source_dir))
+
+
+def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.product_sales_summary(tables(spark, source_dir))
+
+
+def product_return_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.product_return_rates(tables(spark, source_dir))
+
+
+def fee_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.fee_revenue_by_month(tables(spark, source_dir))
+
+
+def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.top_customers_by_country(tables(spark, source_dir))
+
+
+def monthly_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.monthly_quality_trend(tables(spark, source_dir))
+
+
+def monthly_order_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.monthly_order_stats(tables(spark, source_dir))
+
+
+def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.rfm_segment_counts(_reports.rfm_segments_all(tables(spark, source_dir)))
+
+
+def customer_segment_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = tables(spark, source_dir)
+    return _analytics.customer_segment_table(t, _reports.rfm_segments_all(t))
+
+
+def sales_lines_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.sales_lines_wide(_numbered(spark, source_dir))
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def description_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _diag.description_votes_report(prepared(spark, source_dir).clean)
+
+
+def header_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _diag.header_conflicts(prepared(spark, source_dir).clean)
+
+
+def customer_country_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _diag.customer_country_conflicts(prepared(spark, source_dir).clean)
+
+
+def drop_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    export = read_export(spark, source_dir)
+    return _diag.drop_reconciliation(export.lines, export.drops)
+
+
+def duplicate_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dedupe.duplicate_groups(read_export(spark, source_dir).lines)
+
+
+def nonpositive_price_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _diag.nonpositive_price_lines(prepared(spark, source_dir).clean)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _diag.late_arrivals(prepared(spark, source_dir).clean)
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    export = read_export(spark, source_dir)
+    return _diag.quarantine_summary(_load.prepare(export).quarantine, export.drops)
+
+
+# --------------------------------------------------------------------- checks
+
+
+def check_table_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _checks.check_keys(_table_map(_numbered(spark, source_dir)))
+
+
+def check_table_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _checks.check_nulls(_table_map(_numbered(spark, source_dir)))
+
+
+def check_table_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _checks.check_references(_table_map(_numbered(spark, source_dir)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would not
-    survive the loss of an executor on a cluster.
+    On a cluster the setting is required: a machine-local folder would not
+    survive the loss of an executor.  A ``local[...]`` session, which runs on
+    one machine anyway, gets a fresh scratch folder when none is named.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -17,9 +20,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        conf = tempfile.mkdtemp(prefix="tillroll-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

@@ -15,8 +15,12 @@ from tillroll.operators import dedupe as _dedupe
 from tillroll.plans import analytics as _analytics
 from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
+from tillroll.plans import publish as _publish
 from tillroll.plans import reports as _reports
+from tillroll.session import job_output_dir
+from tillroll.sources import csv_export as _csv
 from tillroll.sources.export import read_export
+from tillroll.sources.tables import read_tables
 
 
 def prepared(spark: SparkSession, source_dir: str) -> _load.Prepared:
@@ -249,3 +253,25 @@ def check_table_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_table_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return _checks.check_references(_table_map(_numbered(spark, source_dir)))
+
+
+# ------------------------------------------------------- storing and the batch
+
+
+def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load into a fresh warehouse folder; returns the load audit."""
+    return _publish.load_tables(spark, read_export(spark, source_dir), job_output_dir(spark, "warehouse"))
+
+
+def report_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, then run the nine reports over the stored tables."""
+    root = job_output_dir(spark, "warehouse")
+    _publish.load_tables(spark, read_export(spark, source_dir), root)
+    return _publish.run_reports(spark, read_tables(spark, root), f"{root}/reports")
+
+
+def write_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every export row as CSV and return the files as read back."""
+    out = job_output_dir(spark, "export-csv")
+    _csv.write_export_csv(read_export(spark, source_dir).lines, out)
+    return _csv.read_csv_text(spark, out)

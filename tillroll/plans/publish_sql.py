@@ -1,0 +1,20 @@
+"""Reference SQL (DuckDB dialect) for the report batch: each report's rows."""
+
+from tillroll.plans import reports_sql as _r
+
+_BATCH = (
+    ("00_data_quality_checks", _r.DATA_QUALITY_SQL),
+    ("01_monthly_revenue_running_total", _r.MONTHLY_REVENUE_SQL),
+    ("02_month_over_month_growth", _r.MOM_GROWTH_SQL),
+    ("03_top_products_by_country", _r.TOP_PRODUCTS_BY_COUNTRY_SQL),
+    ("04_customer_rfm_segmentation", _r.RFM_SEGMENTATION_SQL),
+    ("05_repeat_purchase_cohort_retention", _r.COHORT_RETENTION_SQL),
+    ("06_customers_no_purchase_last_quarter", _r.LAPSED_CUSTOMERS_SQL),
+    ("07_orders_above_customer_avg", _r.LARGE_ORDERS_SQL),
+    ("08_cancellation_rate_by_country", _r.CANCELLATION_RATE_SQL),
+)
+
+REPORT_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}) q)::BIGINT AS row_count, NULL::VARCHAR AS error"
+    for name, sql in _BATCH
+)

@@ -37,3 +37,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_output_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for a job's stored output.
+
+    ``spark.tillroll.output.dir`` names the parent when set; otherwise the
+    session's checkpoint folder, which a cluster shares, is used.
+    """
+    import uuid
+
+    parent = spark.conf.get("spark.tillroll.output.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{parent.rstrip('/')}/tillroll-{label}-{uuid.uuid4().hex[:12]}"

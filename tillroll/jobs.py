@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import checks as _checks
 from tillroll.operators import dedupe as _dedupe
+from tillroll.operators import stand_in as _stand_in
 from tillroll.plans import analytics as _analytics
 from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
@@ -19,7 +20,7 @@ from tillroll.plans import publish as _publish
 from tillroll.plans import reports as _reports
 from tillroll.session import job_output_dir
 from tillroll.sources import csv_export as _csv
-from tillroll.sources.export import read_export
+from tillroll.sources.export import read_export, read_table
 from tillroll.sources.tables import read_tables
 
 
@@ -275,3 +276,38 @@ def write_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     out = job_output_dir(spark, "export-csv")
     _csv.write_export_csv(read_export(spark, source_dir).lines, out)
     return _csv.read_csv_text(spark, out)
+
+
+# ------------------------------------------------------ stand-in export input
+
+
+def _orders_input(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, source_dir, n) for n in ("orders", "lineitem", "customer", "nation", "part")}
+
+
+def flatten_orders_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _orders_input(spark, source_dir)
+    flat = _stand_in.flatten_orders_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])
+    return flat.select(*_stand_in.FLAT_COLUMNS)
+
+
+def inject_export_defects(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _orders_input(spark, source_dir)
+    flat = _stand_in.flatten_orders_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])
+    return _stand_in.inject_export_defects(flat)
+
+
+def append_fee_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _orders_input(spark, source_dir)
+    return _stand_in.append_fee_lines(t["orders"], t["customer"], t["nation"])
+
+
+def inject_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _orders_input(spark, source_dir)
+    flat = _stand_in.flatten_orders_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])
+    return _stand_in.inject_duplicate_lines(_stand_in.inject_export_defects(flat, keep_keys=True))
+
+
+def derive_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _orders_input(spark, source_dir)
+    return _stand_in.derive_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])

@@ -32,13 +32,15 @@ def parse_invoice_date(stripped: Column) -> Column:
 
     Impossible calendar dates and times (February 30th, hour 24) give NULL.
     """
-    parts = F.split(stripped, "[/ :]")
+    # The shape is checked first, so plain delimiter cuts find each part.
+    day_part = F.substring_index(stripped, " ", 1)
+    time_part = F.substring_index(stripped, " ", -1)
     ts = F.try_make_timestamp_ntz(
-        parts[2].cast("int"),
-        parts[0].cast("int"),
-        parts[1].cast("int"),
-        parts[3].cast("int"),
-        parts[4].cast("int"),
+        F.substring_index(day_part, "/", -1).cast("int"),
+        F.substring_index(day_part, "/", 1).cast("int"),
+        F.substring_index(F.substring_index(day_part, "/", 2), "/", -1).cast("int"),
+        F.substring_index(time_part, ":", 1).cast("int"),
+        F.substring_index(time_part, ":", -1).cast("int"),
         F.lit(0),
     )
     return F.when(stripped.rlike(DATE_RE), ts)

@@ -77,3 +77,30 @@ def ntile_scores(df: DataFrame, order: list[Column | str], name: str, tiles: int
     """Add ``name``: the tile 1..tiles of each row in ``order``."""
     pos = with_positions(df, order, "_r")
     return pos.withColumn(name, tile_of(F.col("_r"), F.col("_n"), tiles)).drop("_r", "_n")
+
+
+BLOCK_BITS = 16
+
+
+def file_order_numbers(df: DataFrame, name: str, pos: str = "_pos") -> DataFrame:
+    """1..N in file-position order, for frames keyed by a unique position.
+
+    Positions fall into fixed blocks of at most 2^16 consecutive row slots.
+    Rows are counted per block, the block table (one row per block, a small
+    fraction of the data) gets a running offset, and each row is numbered
+    inside its block by a window whose partitions are capped at 2^16 rows,
+    so a very large drop is spread over many tasks and nothing needs to be
+    sampled or materialised.
+    """
+    block = F.floor(F.col(pos) / F.lit(2**BLOCK_BITS)).cast("decimal(38,0)")
+    keyed = df.withColumn("_block", block)
+    counts = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_block", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    inner = F.row_number().over(Window.partitionBy("_block").orderBy(pos))
+    return (
+        keyed.withColumn("_in", inner)
+        .join(offsets, "_block")
+        .withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint"))
+        .drop("_block", "_in", "_off")
+    )

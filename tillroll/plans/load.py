@@ -29,7 +29,7 @@ from tillroll.operators.model import (
     build_lines,
     build_products,
 )
-from tillroll.operators.numbering import row_numbers
+from tillroll.operators.numbering import file_order_numbers
 from tillroll.sources.export import ExportInput
 
 
@@ -80,7 +80,7 @@ def clean_export(prepared: Prepared) -> DataFrame:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """invoice_line_id 1..N in file order, then the line columns."""
-    numbered = row_numbers(lines, ["_pos"], "invoice_line_id")
+    numbered = file_order_numbers(lines, "invoice_line_id")
     return numbered.select("invoice_line_id", *LINE_COLUMNS)
 
 

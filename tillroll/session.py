@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,23 +30,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint of ``df``.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and
+    read it back.
 
-    Used where later steps must see exactly the same rows and partitions as an
-    earlier pass (for example partition-local numbering).
+    Used where later steps must see exactly the same rows as an earlier pass
+    (for example partition-local numbering), or where several outputs share
+    one expensive input.  Unlike an eager RDD checkpoint, the frame is
+    computed once, and the written table survives the loss of executors.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_output_dir(df.sparkSession, label, parent_conf=None)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def job_output_dir(spark: SparkSession, label: str) -> str:
+def job_output_dir(spark: SparkSession, label: str,
+                   parent_conf: str | None = "spark.tillroll.output.dir") -> str:
     """A fresh folder for a job's stored output.
 
-    ``spark.tillroll.output.dir`` names the parent when set; otherwise the
+    The setting ``parent_conf`` names the parent when set; otherwise the
     session's checkpoint folder, which a cluster shares, is used.
     """
-    import uuid
-
-    parent = spark.conf.get("spark.tillroll.output.dir", None) or ensure_checkpoint_dir(spark)
+    parent = (spark.conf.get(parent_conf, None) if parent_conf else None) or ensure_checkpoint_dir(spark)
     return f"{parent.rstrip('/')}/tillroll-{label}-{uuid.uuid4().hex[:12]}"

@@ -17,12 +17,28 @@ class ExportInput:
     drops: DataFrame | None = None
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a frame read from too few splits over the session's cores.
+
+    An unsplittable input (one file with one row group) is read by a single
+    task, and every per-row step fused into that stage would run on one
+    core.  When the scan yields fewer partitions than the default
+    parallelism, the rows are hash-partitioned on ``keys`` first (no sort,
+    unlike a round-robin repartition); a large, split input is returned
+    unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def read_export(spark: SparkSession, source_dir: str) -> ExportInput:
     """Open ``export_lines``, ``export_drops``, ``country_aliases`` and
     ``charge_codes`` Parquet tables under ``source_dir``."""
     base = source_dir.rstrip("/")
     return ExportInput(
-        lines=spark.read.parquet(f"{base}/export_lines.parquet"),
+        lines=spread(spark.read.parquet(f"{base}/export_lines.parquet"), "drop_id", "row_no"),
         aliases=spark.read.parquet(f"{base}/country_aliases.parquet"),
         charges=spark.read.parquet(f"{base}/charge_codes.parquet"),
         drops=spark.read.parquet(f"{base}/export_drops.parquet"),

@@ -77,9 +77,13 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
 def read_tables(spark: SparkSession, root: str):
     """The four tables of the current snapshot (invoices keep their
     ``invoice_month`` partition column for pruning)."""
+    return snapshot_tables(spark, current_snapshot(spark, root))
+
+
+def snapshot_tables(spark: SparkSession, base: str):
+    """The four tables stored in one snapshot folder."""
     from tillroll.plans.load import Tables
 
-    base = current_snapshot(spark, root)
     return Tables(
         customers=spark.read.parquet(f"{base}/customers"),
         products=spark.read.parquet(f"{base}/products"),

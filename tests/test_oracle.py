@@ -69,6 +69,7 @@ CASES = {
     "append_fee_lines": stand_in_sql.APPEND_FEE_LINES_SQL,
     "inject_duplicate_lines": stand_in_sql.INJECT_DUPLICATE_LINES_SQL,
     "derive_export": stand_in_sql.DERIVE_EXPORT_SQL,
+    "late_drop_restatement": reports_sql.LATE_DROP_RESTATEMENT_SQL,
 }
 
 # Steps most exposed to NULLs, repeats and unparseable rows, also run on the

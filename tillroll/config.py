@@ -66,3 +66,7 @@ class ReportParams:
 
 
 DEFAULT_PARAMS = ReportParams()
+
+# Reporting cutoff for restatement and incremental jobs when none is given:
+# the end of the 2024 reporting year.
+DEFAULT_CUTOFF = "2024-12-31 23:59:59"

@@ -9,11 +9,16 @@ rules; :func:`tillroll.plans.publish.load_tables` is the job that stores them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.config import DEFAULT_CUTOFF
+from tillroll.operators.clean import load_rules
 
 from tillroll.operators import checks as _checks
 from tillroll.operators import dedupe as _dedupe
 from tillroll.operators import stand_in as _stand_in
 from tillroll.plans import analytics as _analytics
+from tillroll.plans import approx as _approx
 from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
 from tillroll.plans import publish as _publish
@@ -311,3 +316,40 @@ def inject_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def derive_export(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _orders_input(spark, source_dir)
     return _stand_in.derive_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])
+
+
+# --------------------------------------------------------- approximate reports
+
+
+def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx.approx_monthly_active_customers(tables(spark, source_dir))
+
+
+def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx.approx_product_reach(tables(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx.approx_order_value_quantiles(tables(spark, source_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _approx.approx_rfm_scores(tables(spark, source_dir))
+
+
+# ------------------------------------------------------- drops and the cutoff
+
+
+def delivered_by(export, cutoff: str) -> DataFrame:
+    """Export rows whose drop has a delivery received at or before ``cutoff``."""
+    delivered = export.drops.where(F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz")).select("drop_id")
+    return export.lines.join(delivered.distinct(), "drop_id", "left_semi")
+
+
+def late_drop_restatement(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Months restated because drops arrived after ``cutoff``."""
+    export = read_export(spark, source_dir)
+    rules = load_rules(export.aliases, export.charges)
+    at_cutoff = _load.prepare_lines(delivered_by(export, cutoff), rules).tables
+    final = _load.prepare_lines(export.lines, rules).tables
+    return _reports.restated_months(_reports.monthly_frame(at_cutoff), _reports.monthly_frame(final))

@@ -171,3 +171,18 @@ UNION ALL SELECT 'products', (SELECT count(*) FROM products)::BIGINT
 UNION ALL SELECT 'invoices', (SELECT count(*) FROM invoices)::BIGINT
 UNION ALL SELECT 'invoice_lines', (SELECT count(*) FROM invoice_lines)::BIGINT
 """)
+
+
+_CTE_NAMES = (
+    "raw", "ranked_raw", "deduped", "stripped", "typed", "bad", "good", "clean", "customers",
+    "votes", "chosen", "prices", "products", "invoices", "invoice_lines",
+)
+
+
+def load_ctes(source: str, suffix: str) -> str:
+    """``LOAD_CTES`` over another source relation, every CTE name suffixed."""
+    import re
+
+    text = LOAD_CTES.replace("FROM export_lines", f"FROM {source}")
+    pattern = re.compile(r"\b(" + "|".join(_CTE_NAMES) + r")\b(?=\s+(AS\s*\(|[a-z]\b|GROUP|WHERE|\)|USING|ON|$))")
+    return pattern.sub(lambda m: m.group(1) + suffix, text)

@@ -437,3 +437,16 @@ def cancellation_rate(t: Tables, min_invoices: int = 10) -> DataFrame:
         ),
         overall.alias("overall_cancellation_rate_pct"),
     )
+
+
+def restated_months(at_cutoff: DataFrame, final: DataFrame) -> DataFrame:
+    """Months whose monthly revenue differs between two monthly frames, or
+    that exist on one side only; a missing side counts as zero."""
+    a = at_cutoff.select("month", F.col("monthly_revenue").alias("revenue_at_cutoff"))
+    b = final.select("month", F.col("monthly_revenue").alias("revenue_final"))
+    both = a.join(b, "month", "full_outer")
+    differs = ~F.col("revenue_at_cutoff").eqNullSafe(F.col("revenue_final"))
+    change = F.coalesce(F.col("revenue_final"), F.lit(0)) - F.coalesce(F.col("revenue_at_cutoff"), F.lit(0))
+    return both.where(differs).select(
+        "month", "revenue_at_cutoff", "revenue_final", change.cast(MONEY).alias("revenue_change")
+    )

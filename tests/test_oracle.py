@@ -9,6 +9,7 @@ from tillroll import jobs
 from tillroll.operators import stand_in_sql
 from tillroll.plans import analytics_sql, diagnostics_sql, load_sql, publish_sql, reports_sql
 from tillroll.sources import csv_export_sql
+from tillroll.streaming import ingest_sql
 
 CASES = {
     "dedupe_export": load_sql.DEDUPE_EXPORT_SQL,
@@ -70,6 +71,7 @@ CASES = {
     "inject_duplicate_lines": stand_in_sql.INJECT_DUPLICATE_LINES_SQL,
     "derive_export": stand_in_sql.DERIVE_EXPORT_SQL,
     "late_drop_restatement": reports_sql.LATE_DROP_RESTATEMENT_SQL,
+    "incremental_load": ingest_sql.INCREMENTAL_LOAD_SQL,
 }
 
 # Steps most exposed to NULLs, repeats and unparseable rows, also run on the

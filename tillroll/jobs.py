@@ -27,6 +27,7 @@ from tillroll.session import job_output_dir
 from tillroll.sources import csv_export as _csv
 from tillroll.sources.export import read_export, read_table
 from tillroll.sources.tables import read_tables
+from tillroll.streaming import ingest as _ingest
 
 
 def prepared(spark: SparkSession, source_dir: str) -> _load.Prepared:
@@ -353,3 +354,13 @@ def late_drop_restatement(spark: SparkSession, source_dir: str, cutoff: str = DE
     at_cutoff = _load.prepare_lines(delivered_by(export, cutoff), rules).tables
     final = _load.prepare_lines(export.lines, rules).tables
     return _reports.restated_months(_reports.monthly_frame(at_cutoff), _reports.monthly_frame(final))
+
+
+# ------------------------------------------------------ incremental and stream
+
+
+def incremental_load(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Apply the drops received by ``cutoff`` to a fresh incremental state."""
+    export = read_export(spark, source_dir)
+    root = job_output_dir(spark, "incremental")
+    return _ingest.incremental_load(spark, export, root, load_rules(export.aliases, export.charges), cutoff)

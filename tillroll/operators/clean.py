@@ -87,6 +87,12 @@ def typed_rows(deduped: DataFrame, guest_id: int = GUEST_ID) -> DataFrame:
         .when(F.col("_ts").isNull(), F.lit("invoice_date"))
         .when(F.col("_cust").isNull(), F.lit("customer_id"))
     )
+    # Tie the verdict to the dedupe output (``copies`` is at least 1), so
+    # filters on it stay above the dedupe aggregate: each distinct row is
+    # parsed once, after the shuffle, instead of every raw row being parsed
+    # in the scan and again after the aggregate.
+    if "copies" in deduped.columns:
+        bad = F.when(F.col("copies") > 0, bad)
     return typed.withColumn("bad_field", bad)
 
 

@@ -85,18 +85,30 @@ BLOCK_BITS = 16
 def file_order_numbers(df: DataFrame, name: str, pos: str = "_pos") -> DataFrame:
     """1..N in file-position order, for frames keyed by a unique position.
 
-    Positions fall into fixed blocks of at most 2^16 consecutive row slots.
-    Rows are counted per block, the block table (one row per block, a small
-    fraction of the data) gets a running offset, and each row is numbered
-    inside its block by a window whose partitions are capped at 2^16 rows,
-    so a very large drop is spread over many tasks and nothing needs to be
-    sampled or materialised.
+    Positions fall into fixed blocks of at most 2^16 consecutive row slots,
+    and blocks into superblocks of 2^16 blocks.  Rows are counted per block;
+    each block's offset is the rows of earlier superblocks (a running sum
+    over one row per superblock, a tiny table) plus the rows of earlier
+    blocks in its superblock (a window over at most 2^16 blocks).  Each row
+    is then numbered inside its block by a window whose partitions hold at
+    most 2^16 rows, so a very large drop is spread over many tasks and
+    nothing needs to be sampled or materialised.
     """
-    block = F.floor(F.col(pos) / F.lit(2**BLOCK_BITS)).cast("decimal(38,0)")
+    span = F.lit(2**BLOCK_BITS)
+    block = F.floor(F.col(pos) / span).cast("decimal(38,0)")
     keyed = df.withColumn("_block", block)
-    counts = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_block", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    counts = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_cnt")).withColumn(
+        "_super", F.floor(F.col("_block") / span).cast("decimal(38,0)")
+    )
+    supers = counts.groupBy("_super").agg(F.sum("_cnt").alias("_scnt"))
+    before_super = Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
+    super_off = supers.select("_super", F.coalesce(F.sum("_scnt").over(before_super), F.lit(0)).alias("_soff"))
+    before_block = Window.partitionBy("_super").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before_block), F.lit(0)))
+        .join(super_off, "_super")
+        .select("_block", (F.col("_soff") + F.col("_boff")).alias("_off"))
+    )
     inner = F.row_number().over(Window.partitionBy("_block").orderBy(pos))
     return (
         keyed.withColumn("_in", inner)

@@ -30,6 +30,7 @@ from tillroll.operators.model import (
     build_products,
 )
 from tillroll.operators.numbering import file_order_numbers
+from tillroll.session import cut_lineage
 from tillroll.sources.export import ExportInput
 
 
@@ -54,11 +55,18 @@ class Prepared:
     rules: Rules
 
 
-def prepare_lines(raw: DataFrame, rules: Rules) -> Prepared:
+def prepare_lines(raw: DataFrame, rules: Rules, materialize: bool = True) -> Prepared:
     """All load steps over raw export lines (``drop_id``, ``row_no`` and the
-    eight text fields)."""
+    eight text fields).
+
+    With ``materialize`` the typed rows are written once to the checkpoint
+    folder, so the tables, the quarantine and every branch of a report
+    share one dedupe and one parse instead of each rebuilding them.
+    """
     deduped = dedupe_rows(raw)
     typed = typed_rows(deduped, rules.guest_id)
+    if materialize:
+        typed = cut_lineage(typed, "typed")
     clean = clean_rows(typed, rules)
     tables = Tables(
         customers=build_customers(clean),

@@ -40,7 +40,7 @@ def dedupe_rows(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_export(lines: DataFrame) -> DataFrame:
-    """The contract view of :func:`dedupe_rows` (without the internal key)."""
+    """The published view of :func:`dedupe_rows` (without the internal key)."""
     return dedupe_rows(lines).drop("_pos")
 
 

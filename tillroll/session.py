@@ -53,3 +53,11 @@ def job_output_dir(spark: SparkSession, label: str,
     """
     parent = (spark.conf.get(parent_conf, None) if parent_conf else None) or ensure_checkpoint_dir(spark)
     return f"{parent.rstrip('/')}/tillroll-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system Spark itself uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

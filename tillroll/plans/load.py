@@ -114,8 +114,11 @@ def audit(prepared: Prepared, tables: Tables) -> DataFrame:
     dropped = prepared.deduped.agg(
         F.sum(F.col("copies") - 1).cast("bigint").alias("value")
     ).select(F.lit("duplicate_rows_dropped").alias("metric"), F.coalesce("value", F.lit(0).cast("bigint")).alias("value"))
+    raw = prepared.deduped.agg(F.sum("copies").cast("bigint").alias("value")).select(
+        F.lit("raw_rows").alias("metric"), F.coalesce("value", F.lit(0).cast("bigint")).alias("value")
+    )
     parts = [
-        _count_row(prepared.raw, "raw_rows"),
+        raw,
         dropped,
         _count_row(prepared.quarantine, "quarantined_rows"),
         _count_row(tables.lines.where(F.col("unit_price") <= 0), "nonpositive_price_rows"),

@@ -20,6 +20,7 @@ from tillroll.functions.dates import elapsed_days, month_of, month_offset
 from tillroll.functions.money import MONEY, exact_ratio, percent, round_money
 from tillroll.operators.numbering import ntile_scores
 from tillroll.plans.load import Tables
+from tillroll.session import cut_lineage
 
 # ---------------------------------------------------------------- named steps
 
@@ -190,7 +191,9 @@ def rfm_scores(measures: DataFrame, as_of: Column, recent_is_high: bool = False)
     """
     last = F.col("last_order_date")
     recency_order = [last.asc() if recent_is_high else last.desc(), F.col("customer_id").asc()]
-    scored = measures.withColumn("days_since_last_order", elapsed_days(last, as_of))
+    # One row per buyer, materialised once: the three range partitionings
+    # each sample their input, which would otherwise rerun the line join.
+    scored = cut_lineage(measures.withColumn("days_since_last_order", elapsed_days(last, as_of)), "rfm")
     scored = ntile_scores(scored, recency_order, "recency_score")
     scored = ntile_scores(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "frequency_score")
     scored = ntile_scores(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], "monetary_score")

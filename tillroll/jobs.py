@@ -31,10 +31,12 @@ from tillroll.streaming import ingest as _ingest
 
 
 def prepared(spark: SparkSession, source_dir: str) -> _load.Prepared:
+    """Every load step over the export in ``source_dir`` (typed rows materialised)."""
     return _load.prepare(read_export(spark, source_dir))
 
 
 def tables(spark: SparkSession, source_dir: str) -> _load.Tables:
+    """The four tables built from the export, lines without ids."""
     return prepared(spark, source_dir).tables
 
 

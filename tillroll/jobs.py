@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_CUTOFF
 from tillroll.operators.clean import load_rules
 
-from tillroll.operators import checks as _checks
+from tillroll.operators import checks as _table_checks
 from tillroll.operators import dedupe as _dedupe
 from tillroll.operators import stand_in as _stand_in
 from tillroll.plans import analytics as _analytics
@@ -301,17 +301,17 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_table_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key violations in the four tables."""
-    return _checks.check_keys(_table_map(_numbered(spark, source_dir)))
+    return _table_checks.check_keys(_table_map(_numbered(spark, source_dir)))
 
 
 def check_table_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts per column of the four tables."""
-    return _checks.check_nulls(_table_map(_numbered(spark, source_dir)))
+    return _table_checks.check_nulls(_table_map(_numbered(spark, source_dir)))
 
 
 def check_table_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unresolved references between the four tables."""
-    return _checks.check_references(_table_map(_numbered(spark, source_dir)))
+    return _table_checks.check_references(_table_map(_numbered(spark, source_dir)))
 
 
 # ------------------------------------------------------- storing and the batch

@@ -156,11 +156,11 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         repeated_lines(lines).groupBy("doc_id", "copy").agg(F.collect_list("at").alias("_cuts"))
         .select("doc_id", F.col("copy").alias("_copy"), "_cuts")
     )
-    every = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_cuts"))
-    text = F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cuts"))
+    text = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
     joined = docs.drop("lines_deleted").withColumn("_copy", copy).join(cuts, ["doc_id", "_copy"], "left")
-    edited = joined.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(text))
+    split = joined.withColumn("_lines", F.when(F.col("_cuts").isNotNull(), F.split("text", "\n", -1)))
+    edited = split.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(text))
     columns = [c for c in docs.columns if c != "lines_deleted"]
     return edited.select(*columns, F.coalesce(F.size("_cuts"), F.lit(0)).alias("lines_deleted"))
 

@@ -21,4 +21,4 @@ def ascii_lower(text: Column) -> Column:
 
 def word_list(text: Column) -> Column:
     """Lower-cased runs of letters and digits; empty for NULL or no words."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), "")

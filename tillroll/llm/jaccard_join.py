@@ -35,6 +35,7 @@ WORDS = 4
 PERCENT = 85  # documents link when 100 * intersection >= PERCENT * union
 SPARE = 5  # further hashes compared, in percent of a set; more of them drop more sets early
 TILE = 2000  # sets searched in one task
+SLOTS = 1 << 23  # bits of the bitmap that tells which documents are searched
 
 
 def required(size, percent: int):
@@ -213,15 +214,38 @@ def linked_classes(members: DataFrame, sets: DataFrame, percent: int, tile: int)
     return near.where("dst IS NOT NULL").select("src", "dst").unionByName(far)
 
 
-def packed_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, shingles)``: all hashes of each document's set, packed as bytes."""
+def slot_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
+def slot_bits(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the slots of all ``id`` set."""
+    slot = slot_of(F.col("id"))
+    words = ids.groupBy(F.floor(slot / 64).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))).alias("bits")
+    ).toArrow()
+    bits = np.zeros(SLOTS // 64, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+
+
+def packed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)``: all hashes of a document's set, packed as bytes, for documents in ``ids``.
+
+    The bitmap of the wanted ids lets most other documents be skipped where
+    they are read, so their texts are not shuffled; a few more may pass.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(slot_bits(ids)))
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(wanted.value)
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
+            some = batch.filter(pa.array(bits[batch.column("slot").to_numpy()].astype(bool)))
+            found = [s.tobytes() for s in shingle_sets(some.column("text"), words)]
+            yield pa.RecordBatch.from_arrays([some.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
 
-    return docs.select("id", "text").mapInArrow(packed, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), slot_of(F.col("doc_id")).alias("slot"), "text")
+    return named.mapInArrow(packed, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, tile: int = TILE) -> DataFrame:
@@ -243,8 +267,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "head").dropDuplicates(["id"])
     )
     members = cut_lineage(gatherings(heads, percent), "gatherings")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
-    sets = packed_sets(texts, words).dropDuplicates(["id"])
+    sets = packed_sets(docs, members.select("id"), words).dropDuplicates(["id"])
     components = connected_components(linked_classes(members, sets, percent, tile))
     found = classes.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select(

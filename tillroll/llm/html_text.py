@@ -147,7 +147,7 @@ def blocks_of(html: str) -> list[Block]:
 def content_score(block: Block) -> float:
     """How much cheaper it is to call a block content than boilerplate."""
     words = block.text.count(" ") + 1
-    score = -0.5 + min(words, 40) / 20 - 3.0 * min(block.linked / len(block.text), 1)
+    score = 0.2 + min(words, 40) / 20 - 3.0 * min(block.linked / len(block.text), 1)
     if block.parent.article:
         score += 4
     if block.parent.boilerplate:

@@ -7,11 +7,13 @@ from decimal import Decimal as D
 
 import pytest
 
-from tests.fixtures import EDGE_ROWS, write_export
+from tests.fixtures import ALIASES, EDGE_ROWS, write_export
 from tillroll import jobs
-from tillroll.plans import reports
-from tillroll.plans.load import prepare
+from tillroll.operators import checks
+from tillroll.plans import diagnostics, publish, reports
+from tillroll.plans.load import Tables, prepare
 from tillroll.sources.export import read_export
+from tillroll.sources.tables import current_snapshot, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +101,89 @@ def test_large_orders_comparison_is_strict(spark, edge_dir):
     assert rows(jobs.large_orders(spark, edge_dir)) == []
 
 
+def test_large_orders_lists_orders_above_twice_the_mean(spark, tmp_path):
+    # Made-up orders of one buyer worth 1, 1, 1 and 30 (mean 8.25), and another's of 5 and 7.
+    lines = [(f"{i}", "A1", "MUG", str(n), "01/01/2023 10:00", "1.00", c, "UK")
+             for i, (n, c) in enumerate([(1, "1"), (1, "1"), (1, "1"), (30, "1"), (5, "2"), (7, "2")])]
+    folder = write_export(str(tmp_path / "large"), lines)
+    assert rows(jobs.large_orders(spark, folder)) == [("3", 1, dt.datetime(2023, 1, 1, 10, 0), D("30.00"))]
+
+
+def test_values_beyond_their_types_are_quarantined_and_the_load_goes_on(spark, tmp_path):
+    # Made-up rows: revenue, quantity and price too large, and extra decimals that are rounded.
+    lines = [("1", "A1", "X", "100000000000000000", "01/01/2023 10:00", "1.00", "1", "UK"),
+             ("2", "A1", "X", "9" * 30, "01/01/2023 10:00", "1.00", "1", "UK"),
+             ("3", "A1", "X", "1", "01/01/2023 10:00", "123456789012345678", "1", "UK"),
+             ("4", "A1", "X", "1", "01/01/2023 10:00", "1.23456", "1", "UK")]
+    folder = write_export(str(tmp_path / "large"), lines)
+    audit = dict(rows(jobs.load_tables(spark, folder)))
+    assert (audit["raw_rows"], audit["quarantined_rows"], audit["invoice_lines"]) == (4, 3, 1)
+    assert [r[2] for r in rows(jobs.quarantine_bad_rows(spark, folder))] == ["quantity", "quantity", "unit_price"]
+
+
+def test_load_without_any_clean_row(spark, tmp_path):
+    folder = write_export(str(tmp_path / "none"), [("1", "A1", "X", "N/A", "01/01/2023 10:00", "1.00", "1", "UK")])
+    audit = dict(rows(jobs.load_tables(spark, folder)))
+    assert (audit["raw_rows"], audit["quarantined_rows"], audit["invoice_lines"], audit["invoices"]) == (1, 1, 0, 0)
+
+
+def test_long_rule_tables_are_joined(spark, tmp_path):
+    aliases = [*ALIASES, *[(f"land {i}", f"Land {i}") for i in range(12_000)]]
+    folder = write_export(str(tmp_path / "rules"), [("1", "A1", "X", "1", "01/01/2023 10:00", "1.00", "1", " LAND 11999")], aliases=aliases)
+    assert rows(jobs.customers_dim(spark, folder)) == [(1, "Land 11999")]
+
+
+def test_previews_keep_report_order(spark, edge_dir):
+    got = [(r["report"][:2], r["position"], r["cells"]) for r in jobs.report_previews(spark, edge_dir).collect()]
+    assert [c for r, _, c in got if r == "01"] == [
+        ["2023-01", "10.00", "10.00"], ["2023-03", "16.03", "26.03"], ["2023-11", "-2.50", "23.53"]]
+    assert [c[0] for r, _, c in got if r == "00"][0] == "Guest checkout invoices (%)"
+    assert [c for r, _, c in got if r == "06"] == [["7", "United Kingdom", "2023-11-02 08:00", "25.50"]]
+
+
+def test_customer_country_history_and_charge_share(spark, edge_dir):
+    moved = [r for r in rows(jobs.customer_country_history(spark, edge_dir)) if r[0] == 7]
+    assert [(r[1], r[3], r[6]) for r in moved] == [("Germany", 7, 7), ("United Kingdom", 1, 8)]
+    assert rows(jobs.charge_share_by_country(spark, edge_dir)) == [
+        ("2023-01", "United Kingdom", 1, D("18.00"), D("10.00"), D("180.00")),
+        ("2023-03", "France", 0, D("0.00"), D("16.03"), D("0.00")),
+        ("2023-03", "United Kingdom", 0, D("0.00"), D("0.00"), None),
+        ("2023-10", "france", 1, D("18.00"), D("0.00"), None),
+        ("2023-11", "United Kingdom", 0, D("0.00"), D("-2.50"), D("0.00")),
+    ]
+
+
+def test_drop_lag_and_loss(spark, tmp_path):
+    lines = [(1, 1, *EDGE_ROWS[0]), (1, 2, *EDGE_ROWS[2]), (3, 1, *EDGE_ROWS[4])]
+    drops = [(1, "a", "2023-01-20 00:00:00", "2023-01-20 01:20:00", 4), (1, "a", "2023-01-20 00:00:00", "2023-01-21 00:00:00", 4),
+             (2, "b", None, "2023-02-01 00:00:00", None)]
+    folder = write_export(str(tmp_path / "lag"), lines, drop_rows=drops)
+    at = dt.datetime
+    assert sorted(map(tuple, jobs.drop_arrival_lag(spark, folder).collect())) == [
+        (1, at(2023, 1, 20), at(2023, 1, 20, 1, 20), D("1.33"), 1, 1),
+        (2, None, at(2023, 2, 1), None, 0, None), (3, None, None, None, 1, None)]
+    export = read_export(spark, folder)
+    sent = spark.createDataFrame([(1, 3), (1, None), (4, 2)], "drop_id bigint, sent_rows bigint")
+    assert sorted(map(tuple, diagnostics.drop_loss_sources(export.lines, export.drops, sent).collect())) == [
+        (1, 4, 3, 2, 1, 1), (2, None, None, 0, None, None), (3, None, None, 1, None, None), (4, None, 2, 0, None, 2)]
+
+
+def test_violations_are_reported_and_keep_the_old_snapshot(spark, edge_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    publish.load_tables(spark, read_export(spark, edge_dir), root)
+    before = current_snapshot(spark, root)
+    good = read_tables(spark, root)
+    bad = Tables(good.customers.where("customer_id != 8"), good.products.unionByName(good.products.where("stock_code = 'A1'")),
+                 good.invoices.where("invoice_no != '1003'"), good.lines)
+    found = publish.table_map(bad)
+    assert rows(checks.check_keys(found)) == [("products", "A1", 2)]
+    assert rows(checks.check_references(found)) == [("invoice_lines.invoice_no", "1003", 1), ("invoices.customer_id", "8", 1)]
+    with pytest.raises(publish.LoadRejected):
+        publish.validate(bad, str(tmp_path / "violations"))
+    assert rows(spark.read.parquet(str(tmp_path / "violations/keys"))) == [("products", "A1", 2)]
+    assert current_snapshot(spark, root) == before
+
+
 def test_cancellation_rate_all_countries(spark, edge_dir):
     t = prepare(read_export(spark, edge_dir)).tables
     assert rows(reports.cancellation_rate(t, min_invoices=1)) == [

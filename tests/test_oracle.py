@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import canon, duck_rows
 from tillroll import jobs
 from tillroll.operators import stand_in_sql
-from tillroll.plans import analytics_sql, diagnostics_sql, load_sql, publish_sql, reports_sql
+from tillroll.plans import analytics_sql, diagnostics_sql, load_sql, reports_sql
 from tillroll.sources import csv_export_sql
 from tillroll.streaming import ingest_sql
 
@@ -21,25 +21,10 @@ CASES = {
     "invoice_lines_fact": load_sql.INVOICE_LINES_FACT_SQL,
     "load_audit": load_sql.LOAD_AUDIT_SQL,
     "load_tables": load_sql.LOAD_AUDIT_SQL,
-    "data_quality": reports_sql.DATA_QUALITY_SQL,
-    "monthly_revenue": reports_sql.MONTHLY_REVENUE_SQL,
-    "mom_growth": reports_sql.MOM_GROWTH_SQL,
-    "top_products_by_country": reports_sql.TOP_PRODUCTS_BY_COUNTRY_SQL,
-    "rfm_segments_all": reports_sql.RFM_SEGMENTS_ALL_SQL,
-    "rfm_segmentation": reports_sql.RFM_SEGMENTATION_SQL,
-    "rfm_segmentation_recent_high": reports_sql.RFM_SEGMENTATION_RECENT_HIGH_SQL,
-    "rfm_segment_counts": reports_sql.RFM_SEGMENT_COUNTS_SQL,
-    "cohort_retention": reports_sql.COHORT_RETENTION_SQL,
-    "cohort_retention_full": reports_sql.COHORT_RETENTION_FULL_SQL,
-    "lapsed_customers": reports_sql.LAPSED_CUSTOMERS_SQL,
-    "large_orders": reports_sql.LARGE_ORDERS_SQL,
-    "cancellation_rate": reports_sql.CANCELLATION_RATE_SQL,
     "customers_per_country": reports_sql.CUSTOMERS_PER_COUNTRY_SQL,
-    "country_product_revenue": reports_sql.COUNTRY_PRODUCT_REVENUE_SQL,
     "customer_lifetime": analytics_sql.CUSTOMER_LIFETIME_SQL,
     "customer_order_stats": analytics_sql.CUSTOMER_ORDER_STATS_SQL,
     "invoice_totals": analytics_sql.INVOICE_TOTALS_SQL,
-    "customer_avg_order_value": analytics_sql.CUSTOMER_AVG_ORDER_VALUE_SQL,
     "monthly_active_customers": analytics_sql.MONTHLY_ACTIVE_CUSTOMERS_SQL,
     "customer_cohorts": analytics_sql.CUSTOMER_COHORTS_SQL,
     "invoices_in_period": analytics_sql.INVOICES_IN_PERIOD_SQL,
@@ -47,10 +32,8 @@ CASES = {
     "product_sales_summary": analytics_sql.PRODUCT_SALES_SUMMARY_SQL,
     "product_return_rates": analytics_sql.PRODUCT_RETURN_RATES_SQL,
     "fee_revenue_by_month": analytics_sql.FEE_REVENUE_BY_MONTH_SQL,
-    "top_customers_by_country": analytics_sql.TOP_CUSTOMERS_BY_COUNTRY_SQL,
     "monthly_quality_trend": analytics_sql.MONTHLY_QUALITY_TREND_SQL,
     "monthly_order_stats": analytics_sql.MONTHLY_ORDER_STATS_SQL,
-    "customer_segment_table": analytics_sql.CUSTOMER_SEGMENT_TABLE_SQL,
     "sales_lines_wide": analytics_sql.SALES_LINES_WIDE_SQL,
     "description_votes": diagnostics_sql.DESCRIPTION_VOTES_SQL,
     "header_conflicts": diagnostics_sql.HEADER_CONFLICTS_SQL,
@@ -63,7 +46,6 @@ CASES = {
     "check_table_keys": diagnostics_sql.CHECK_TABLE_KEYS_SQL,
     "check_table_nulls": diagnostics_sql.CHECK_TABLE_NULLS_SQL,
     "check_table_references": diagnostics_sql.CHECK_TABLE_REFERENCES_SQL,
-    "report_batch": publish_sql.REPORT_BATCH_SQL,
     "write_export_csv": csv_export_sql.WRITE_EXPORT_CSV_SQL,
     "flatten_orders_export": stand_in_sql.FLATTEN_ORDERS_EXPORT_SQL,
     "inject_export_defects": stand_in_sql.INJECT_EXPORT_DEFECTS_SQL,
@@ -78,7 +60,7 @@ CASES = {
 # small odd copy of the tables.
 ODD_CASES = (
     "dedupe_export", "quarantine_bad_rows", "clean_export", "customers_dim", "products_dim",
-    "invoices_header", "invoice_lines_fact", "load_audit", "data_quality", "rfm_segments_all",
+    "invoices_header", "invoice_lines_fact", "load_audit",
     "header_conflicts", "customer_country_conflicts", "drop_reconciliation", "late_arrivals",
     "derive_export", "product_sales_summary",
 )

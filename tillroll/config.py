@@ -44,10 +44,6 @@ SEG_AT_RISK = "At Risk (was loyal)"
 SEG_LOST = "Lost / Inactive"
 SEG_REGULAR = "Regular"
 
-# Small lookup tables are inlined into expressions when they have at most
-# this many rows; larger ones are joined instead.
-INLINE_LOOKUP_MAX_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ReportParams:

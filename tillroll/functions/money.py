@@ -22,8 +22,8 @@ def round_money(col: Column, scale: int = 2, type_: str = MONEY) -> Column:
 
 
 def line_revenue(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price, rounded to cents; zero and negative kept."""
-    return round_money(quantity.cast("decimal(20,0)") * unit_price)
+    """Quantity times price, rounded to cents; zero and negative kept, NULL beyond the type."""
+    return F.round(quantity.cast("decimal(20,0)") * unit_price, 2).try_cast(MONEY)
 
 
 def _int_div(a: Column, b: Column) -> Column:

@@ -296,6 +296,29 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _diag.quarantine_summary(_load.prepare(export).quarantine, export.drops)
 
 
+def drop_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from export to receipt per drop, and how many of its invoices were old."""
+    export = read_export(spark, source_dir)
+    p = _load.prepare(export)
+    return _diag.drop_arrival_lag(p.clean, export.drops, export.lines, p.tables.invoices)
+
+
+def customer_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country of each customer with its first and last row."""
+    return _diag.customer_country_history(prepared(spark, source_dir).clean)
+
+
+def drop_loss_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows missing per drop, told apart by where they were lost."""
+    export = read_export(spark, source_dir)
+    return _diag.drop_loss_sources(export.lines, export.drops, read_table(spark, source_dir, "drop_transfers"))
+
+
+def charge_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charge revenue beside product revenue per month and customer country."""
+    return _analytics.charge_share_by_country(tables(spark, source_dir))
+
+
 # --------------------------------------------------------------------- checks
 
 
@@ -329,6 +352,14 @@ def report_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish.run_reports(spark, read_tables(spark, root), f"{root}/reports")
 
 
+def report_previews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten rows of each of the nine reports, in report order, as text."""
+    root = job_output_dir(spark, "warehouse")
+    _publish.load_tables(spark, read_export(spark, source_dir), root)
+    _publish.run_reports(spark, read_tables(spark, root), f"{root}/reports")
+    return _publish.report_previews(spark, f"{root}/reports")
+
+
 def write_export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every export row as CSV and return the files as read back."""
     out = job_output_dir(spark, "export-csv")

@@ -2,7 +2,7 @@
 
 One narrow projection computes the stripped fields and their parsed values;
 the quarantine keeps the rows where a parse failed and the clean frame keeps
-the rest.  Nothing here shuffles except the optional rule-table joins.
+the rest.  The two rule tables are joined.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import GUEST_ID, INLINE_LOOKUP_MAX_ROWS
+from tillroll.config import GUEST_ID
 from tillroll.functions.flags import is_cancellation
 from tillroll.functions.money import line_revenue
 from tillroll.functions.parse import (
@@ -45,34 +45,23 @@ CLEAN_COLUMNS = (
 
 @dataclass(frozen=True)
 class Rules:
-    """Country spellings and charge codes, inlined when small, else joined."""
+    """Country spellings ``(_alias, _canon)`` and charge codes ``(_charge)``."""
 
-    alias_map: dict[str, str] | None
-    alias_table: DataFrame | None
-    charge_codes: tuple[str, ...] | None
-    charge_table: DataFrame | None
+    aliases: DataFrame
+    charges: DataFrame
     guest_id: int = GUEST_ID
 
 
-def load_rules(aliases: DataFrame, charges: DataFrame, guest_id: int = GUEST_ID,
-               inline_max: int = INLINE_LOOKUP_MAX_ROWS) -> Rules:
-    """Read the rule tables; a table over ``inline_max`` rows stays a join."""
-    alias_rows = aliases.select("alias", "country").limit(inline_max + 1).collect()
-    charge_rows = charges.select("stock_code").limit(inline_max + 1).collect()
-    alias_small = len(alias_rows) <= inline_max
-    charge_small = len(charge_rows) <= inline_max
-    return Rules(
-        alias_map={r["alias"]: r["country"] for r in alias_rows} if alias_small else None,
-        alias_table=None if alias_small else aliases.select("alias", "country"),
-        charge_codes=tuple(r["stock_code"] for r in charge_rows) if charge_small else None,
-        charge_table=None if charge_small else charges.select("stock_code"),
-        guest_id=guest_id,
-    )
+def load_rules(aliases: DataFrame, charges: DataFrame, guest_id: int = GUEST_ID) -> Rules:
+    """The rule tables, ready to be joined; Spark broadcasts them while they are small."""
+    spellings = aliases.groupBy(F.col("alias").alias("_alias")).agg(F.max("country").alias("_canon"))
+    return Rules(spellings, charges.select(F.col("stock_code").alias("_charge")).distinct(), guest_id)
 
 
 def typed_rows(deduped: DataFrame, guest_id: int = GUEST_ID) -> DataFrame:
     """Deduplicated rows with their stripped measures parsed and ``bad_field``,
-    the first unparseable field (NULL for a good row)."""
+    the first unparseable field (NULL for a good row).  A quantity whose
+    line revenue does not fit its type counts as unparseable."""
     s = {c: strip_ws(F.col(c)) for c in CHECKED_FIELDS}
     typed = deduped.select(
         "*",
@@ -81,8 +70,9 @@ def typed_rows(deduped: DataFrame, guest_id: int = GUEST_ID) -> DataFrame:
         parse_invoice_date(s["invoice_date"]).alias("_ts"),
         parse_customer(s["customer_id"], guest_id).alias("_cust"),
     )
+    revenue_overflows = F.col("_price").isNotNull() & line_revenue(F.col("_qty"), F.col("_price")).isNull()
     bad = (
-        F.when(F.col("_qty").isNull(), F.lit("quantity"))
+        F.when(F.col("_qty").isNull() | revenue_overflows, F.lit("quantity"))
         .when(F.col("_price").isNull(), F.lit("unit_price"))
         .when(F.col("_ts").isNull(), F.lit("invoice_date"))
         .when(F.col("_cust").isNull(), F.lit("customer_id"))
@@ -110,28 +100,14 @@ def quarantine_rows(typed: DataFrame) -> DataFrame:
 
 
 def _canonical_country(df: DataFrame, rules: Rules) -> DataFrame:
-    stripped = strip_ws(F.col("country"))
-    if rules.alias_map is not None:
-        if not rules.alias_map:
-            return df.withColumn("country", stripped)
-        pairs = [F.lit(x) for kv in rules.alias_map.items() for x in kv]
-        mapped = F.try_element_at(F.create_map(*pairs), F.lower(stripped))
-        return df.withColumn("country", F.coalesce(mapped, stripped))
-    with_key = df.withColumn("country", stripped).withColumn("_alias", F.lower(stripped))
-    table = rules.alias_table.select(F.col("alias").alias("_alias"), F.col("country").alias("_canon"))
-    joined = with_key.join(table, "_alias", "left")
+    stripped = df.withColumn("country", strip_ws(F.col("country"))).withColumn("_alias", F.lower("country"))
+    joined = stripped.join(rules.aliases, "_alias", "left")
     return joined.withColumn("country", F.coalesce("_canon", "country")).drop("_alias", "_canon")
 
 
 def _product_flag(df: DataFrame, rules: Rules) -> DataFrame:
-    if rules.charge_codes is not None:
-        flag = F.when(F.col("stock_code").isin(list(rules.charge_codes)), 0).otherwise(1)
-        return df.withColumn("is_product", flag.cast("int"))
-    table = rules.charge_table.select(F.col("stock_code").alias("_charge")).distinct()
-    joined = df.join(table, df["stock_code"] == table["_charge"], "left")
-    return joined.withColumn(
-        "is_product", F.when(F.col("_charge").isNull(), 1).otherwise(0).cast("int")
-    ).drop("_charge")
+    joined = df.join(rules.charges, df["stock_code"] == rules.charges["_charge"], "left")
+    return joined.withColumn("is_product", F.when(F.col("_charge").isNull(), 1).otherwise(0).cast("int")).drop("_charge")
 
 
 def clean_rows(typed: DataFrame, rules: Rules) -> DataFrame:

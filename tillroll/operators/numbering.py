@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.session import cut_lineage
 
-MAX_RANGES = 100_000
-
 
 def _idiv(a: Column, b: Column) -> Column:
     """Exact integer division of non-negative longs."""
@@ -29,7 +27,6 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "_r",
     """
     spark = df.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(1, min(n_ranges, MAX_RANGES))
     ranged = (
         df.repartitionByRange(n_ranges, *order)
         .sortWithinPartitions(*order)

@@ -266,3 +266,31 @@ def sales_lines_wide(t: Tables) -> DataFrame:
         "unit_price",
         "line_revenue",
     )
+
+
+def charge_share_by_country(t: Tables) -> DataFrame:
+    """Charge lines, and charge revenue as a share of product revenue, per
+    month and customer country.
+
+    Lines are summed per invoice and code before they meet the products, so no
+    raw line is shuffled on a popular code.
+    """
+    sums = t.lines.groupBy("invoice_no", "stock_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("line_revenue").alias("_rev")
+    )
+    charge = F.col("is_product") == 0
+    grid = (
+        sums.join(t.products.select("stock_code", "is_product"), "stock_code")
+        .join(t.invoices.select("invoice_no", "customer_id", "invoice_date"), "invoice_no")
+        .groupBy("customer_id", month_of("invoice_date").alias("month"))
+        .agg(F.sum(F.when(charge, F.col("_n"))).alias("_n"), F.sum(F.when(charge, F.col("_rev"))).alias("_charge"),
+             F.sum(F.when(~charge, F.col("_rev"))).alias("_product"))
+        .join(R.customer_country(t), "customer_id").groupBy("month", "country")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_charge", "_product")])
+    )
+    return grid.select(
+        "month", "country", F.col("_n").cast("bigint").alias("charge_lines"),
+        F.col("_charge").cast("decimal(18,2)").alias("charge_revenue"),
+        F.col("_product").cast("decimal(18,2)").alias("product_revenue"),
+        exact_ratio(F.col("_charge") * 100, F.col("_product"), 2, "decimal(24,2)", num_scale=2, den_scale=2).alias("charge_share_pct"),
+    )

@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect) for the further reports."""
 
 from tillroll.plans.load_sql import ratio_sql, with_load
-from tillroll.plans.reports_sql import _COHORTS, _ORDERS, _RFM_DESC
 
 _LIFE = """
 life AS (
@@ -48,12 +47,6 @@ SELECT invoice_no, customer_id, invoice_date, is_cancelled, lines,
 FROM totals
 """)
 
-CUSTOMER_AVG_ORDER_VALUE_SQL = with_load(f""",{_ORDERS.strip()}
-SELECT customer_id, count(*)::BIGINT AS orders, CAST(sum(total) AS DECIMAL(18,2)) AS order_value_sum,
-       {ratio_sql("sum(total) * 100", "count(*) * 100", 2, "DECIMAL(18,2)")} AS avg_order_value
-FROM orders GROUP BY customer_id
-""")
-
 MONTHLY_ACTIVE_CUSTOMERS_SQL = with_load("""
 SELECT strftime(invoice_date, '%Y-%m') AS month, count(DISTINCT customer_id)::BIGINT AS active_customers,
        count(*)::BIGINT AS invoices
@@ -116,15 +109,6 @@ JOIN products p ON p.stock_code = l.stock_code AND p.is_product = 0
 GROUP BY 1, 2
 """)
 
-TOP_CUSTOMERS_BY_COUNTRY_SQL = with_load(f""",{_RFM_DESC.strip()},
-ranked AS (
-    SELECT country, customer_id, monetary,
-           rank() OVER (PARTITION BY country ORDER BY monetary DESC)::INTEGER AS rank_in_country
-    FROM customer_orders
-)
-SELECT country, rank_in_country, customer_id, monetary FROM ranked WHERE rank_in_country <= 3
-""")
-
 MONTHLY_QUALITY_TREND_SQL = with_load(f""",
 inv AS (
     SELECT strftime(invoice_date, '%Y-%m') AS month, count(*) AS invoices,
@@ -153,16 +137,6 @@ FROM totals WHERE is_cancelled = 0
 GROUP BY 1
 """)
 
-CUSTOMER_SEGMENT_TABLE_SQL = with_load(f""",{_LIFE.strip()},{_RFM_DESC.strip()},
-first_buys AS (
-    SELECT customer_id, strftime(min(invoice_date), '%Y-%m') AS cohort_month
-    FROM invoices WHERE is_cancelled = 0 AND customer_id <> -1 GROUP BY customer_id
-)
-SELECT l.customer_id, l.country, l.first_order_date, l.last_order_date, l.invoices, l.lifetime_revenue,
-       f.cohort_month, r.rfm_segment
-FROM life l LEFT JOIN first_buys f USING (customer_id) LEFT JOIN rfm r USING (customer_id)
-""")
-
 SALES_LINES_WIDE_SQL = with_load("""
 SELECT l.invoice_line_id::BIGINT AS invoice_line_id, l.invoice_no, i.invoice_date,
        strftime(i.invoice_date, '%Y-%m') AS month, i.is_cancelled, i.customer_id, c.country,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
-from tillroll.functions.money import round_money
+from tillroll.functions.money import exact_ratio, round_money
 from tillroll.operators.model import choose_descriptions, description_votes
 from tillroll.operators.position import drop_of, row_of
 from tillroll.session import cut_lineage
@@ -155,3 +155,56 @@ def quarantine_summary(quarantine: DataFrame, drops: DataFrame) -> DataFrame:
     return per.join(files, "drop_id", "left").select(
         "drop_id", "field", F.col("bad_rows").cast("bigint"), "file_name"
     )
+
+
+def drop_arrival_lag(clean: DataFrame, drops: DataFrame, raw: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per drop, hours from export to receipt, and its invoices older than a
+    week at export, to watch the source of late rows."""
+    first = drops.groupBy("drop_id").agg(
+        F.min(F.struct("received_at", "exported_at")).alias("first")
+    ).select("drop_id", "first.exported_at", "first.received_at")
+    known = drops.select("drop_id").unionByName(raw.select("drop_id")).distinct().join(first, "drop_id", "left")
+    held = clean.select("drop_id", "invoice_no").distinct().join(invoices.select("invoice_no", "invoice_date"), "invoice_no")
+    old = F.col("invoice_date") < F.col("exported_at") - F.expr("INTERVAL 168 HOURS")
+    counts = held.join(first, "drop_id", "left").groupBy("drop_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if(old).alias("old")
+    )
+    seconds = F.timestamp_diff("MICROSECOND", F.col("exported_at"), F.col("received_at"))
+    exported = F.col("exported_at").isNotNull()
+    return known.join(counts, "drop_id", "left").select(
+        "drop_id", "exported_at", "received_at",
+        exact_ratio(seconds, F.lit(3_600_000_000), 2, "decimal(18,2)").alias("lag_hours"),
+        F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+        F.when(exported, F.coalesce("old", F.lit(0)).cast("bigint")).alias("old_invoices"),
+    )
+
+
+def customer_country_history(clean: DataFrame) -> DataFrame:
+    """Each country of each customer with its first and last row in file order."""
+    ends = clean.groupBy("customer_id", "country").agg(
+        F.min("_pos").alias("_first"), F.max("_pos").alias("_last"),
+        F.min_by("invoice_date", "_pos").alias("first_invoice_date"),
+        F.max_by("invoice_date", "_pos").alias("last_invoice_date"),
+    )
+    return ends.select(
+        "customer_id", "country",
+        drop_of(F.col("_first")).alias("first_drop_id"), row_of(F.col("_first")).alias("first_row_no"), "first_invoice_date",
+        drop_of(F.col("_last")).alias("last_drop_id"), row_of(F.col("_last")).alias("last_row_no"), "last_invoice_date",
+    )
+
+
+def drop_loss_sources(raw: DataFrame, drops: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per drop, rows that the source never wrote and rows lost in transit."""
+    declared = drops.groupBy("drop_id").agg(F.max("declared_rows").alias("declared_rows"))
+    sent = transfers.groupBy("drop_id").agg(F.max("sent_rows").alias("sent_rows"))
+    received = raw.groupBy("drop_id", "row_no").agg(F.count(F.lit(1)).alias("_n")).groupBy("drop_id").agg(
+        F.count("row_no").alias("received_rows")
+    )
+    joined = declared.join(sent, "drop_id", "full_outer").join(received, "drop_id", "full_outer").withColumn(
+        "received_rows", F.coalesce("received_rows", F.lit(0)).cast("bigint")
+    )
+    return joined.select(
+        "drop_id", "declared_rows", "sent_rows", "received_rows",
+        (F.col("declared_rows") - F.col("sent_rows")).alias("short_at_source"),
+        (F.col("sent_rows") - F.col("received_rows")).alias("lost_in_transit"),
+    )

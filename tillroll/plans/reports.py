@@ -38,13 +38,6 @@ def in_period(invoices: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def lines_with_flags(t: Tables) -> DataFrame:
-    """Lines with their invoice header and product flag."""
-    heads = t.invoices.select("invoice_no", "customer_id", "invoice_date", "is_cancelled")
-    flags = t.products.select("stock_code", "is_product")
-    return t.lines.join(heads, "invoice_no").join(flags, "stock_code")
-
-
 def product_lines(t: Tables) -> DataFrame:
     """Lines of real products (charges dropped); cancellations still in."""
     products = t.products.where(F.col("is_product") == 1).select("stock_code")
@@ -249,6 +242,12 @@ def data_quality(t: Tables, guest_id: int = C.GUEST_ID) -> DataFrame:
     return first.unionByName(second).select("m.metric", "m.value")
 
 
+def metric_order() -> Column:
+    """The place of a row of the data-quality report."""
+    labels = (C.DQ_GUEST_LABEL, C.DQ_CANCELLED_LABEL, C.DQ_NONPOSITIVE_LABEL, C.DQ_CHARGE_LABEL)
+    return F.array_position(F.array(*map(F.lit, labels)), F.col("metric"))
+
+
 def monthly_revenue(t: Tables) -> DataFrame:
     """Net product revenue per month and its running total of rounded months."""
     return running_total(monthly_frame(t), "monthly_revenue", "month", "running_total_revenue")

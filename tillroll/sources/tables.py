@@ -19,6 +19,8 @@ from tillroll.functions.dates import month_of
 
 TABLE_NAMES = ("customers", "products", "invoices", "invoice_lines")
 PUBLISH_LOG = "_publish"
+# Declared, since a partitioned table without rows has no file to take it from.
+INVOICE_SCHEMA = "invoice_no string, customer_id bigint, invoice_date timestamp_ntz, is_cancelled int, invoice_month string"
 
 
 def new_snapshot_id() -> str:
@@ -87,7 +89,7 @@ def snapshot_tables(spark: SparkSession, base: str):
     return Tables(
         customers=spark.read.parquet(f"{base}/customers"),
         products=spark.read.parquet(f"{base}/products"),
-        invoices=spark.read.parquet(f"{base}/invoices"),
+        invoices=spark.read.schema(INVOICE_SCHEMA).parquet(f"{base}/invoices"),
         lines=spark.read.parquet(f"{base}/invoice_lines"),
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # The eight text fields of an export line, in export order.
 EXPORT_FIELDS = (
     "invoice_no",
@@ -44,24 +42,9 @@ SEG_AT_RISK = "At Risk (was loyal)"
 SEG_LOST = "Lost / Inactive"
 SEG_REGULAR = "Regular"
 
-
-@dataclass(frozen=True)
-class ReportParams:
-    """Defaults of the nine standard reports."""
-
-    top_ranks: int = 2
-    top_countries: int = 5
-    rfm_limit: int = 25
-    lapsed_start: str = "2023-10-01 00:00:00"
-    lapsed_end: str = "2024-01-01 00:00:00"
-    lapsed_limit: int = 25
-    large_order_factor: int = 2
-    large_order_limit: int = 25
-    min_invoices: int = 10
-    cohort_offsets: tuple[int, ...] = (1, 2, 3)
-
-
-DEFAULT_PARAMS = ReportParams()
+# The period in which lapsed customers made no purchase, end excluded.
+LAPSED_START = "2023-10-01 00:00:00"
+LAPSED_END = "2024-01-01 00:00:00"
 
 # Reporting cutoff for restatement and incremental jobs when none is given:
 # the end of the 2024 reporting year.

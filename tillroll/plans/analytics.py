@@ -89,8 +89,8 @@ def customer_cohorts(t: Tables) -> DataFrame:
     )
 
 
-def invoices_in_period(t: Tables, start: str = C.DEFAULT_PARAMS.lapsed_start,
-                       end: str = C.DEFAULT_PARAMS.lapsed_end) -> DataFrame:
+def invoices_in_period(t: Tables, start: str = C.LAPSED_START,
+                       end: str = C.LAPSED_END) -> DataFrame:
     """Invoices with ``start <= invoice_date < end``.  On stored tables the
     month partition column is filtered too, so only those folders are read."""
     inv = t.invoices

@@ -1,8 +1,8 @@
 """The load: dedupe, type, quarantine, clean and split the export.
 
-``prepare`` builds every intermediate lazily; Spark reuses the one scan and
-dedupe shuffle across the branches of a plan.  ``number_lines`` is kept off
-the report path because it needs its own materialised pass.
+``prepare`` writes the typed rows once to the checkpoint folder and builds the
+tables from them lazily.  ``number_lines`` is kept off the report path because
+most reports need no line numbers.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
 """The nine standard reports and the named steps they are built from.
 
 Every report takes the four loaded tables (:class:`~tillroll.plans.load.Tables`)
-and returns a lazy DataFrame.  Rows are aggregated as early as possible, so a
-join sees per-invoice or per-customer rows rather than raw lines, and no
-window runs over customers or lines in a single partition.
+and returns a lazy DataFrame.  No window runs over customers or lines in a
+single partition.
 
 Which rows count differs by report and follows the report's definition:
 monthly revenue nets cancellations, the product ranking drops them, RFM and
@@ -374,8 +373,8 @@ def customer_revenue(t: Tables) -> DataFrame:
     return per_invoice.join(heads, "invoice_no").groupBy("customer_id").agg(F.sum("_rev").alias("_rev"))
 
 
-def lapsed_customers(t: Tables, start: str = C.DEFAULT_PARAMS.lapsed_start,
-                     end: str = C.DEFAULT_PARAMS.lapsed_end, limit: int = 25,
+def lapsed_customers(t: Tables, start: str = C.LAPSED_START,
+                     end: str = C.LAPSED_END, limit: int = 25,
                      guest_id: int = C.GUEST_ID) -> DataFrame:
     """Customers who bought at some time but not in ``[start, end)``.
 

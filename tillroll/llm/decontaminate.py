@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.containment import CONTAINMENT, find_contained
+from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
 
 
@@ -28,7 +29,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no test item, with their columns as they are."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
+    # Written first, so that Spark knows its size and need not shuffle the texts while it is small.
+    leaks = cut_lineage(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

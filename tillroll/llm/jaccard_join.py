@@ -279,7 +279,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 def one_of_each_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that are the first of their group of near duplicates, in their own columns."""
     found = near_duplicates(docs, words, percent)
-    dropped = found.where("component_id != doc_id").select("doc_id").distinct()
+    # Written first, so that Spark knows its size and need not shuffle the texts while it is small.
+    dropped = cut_lineage(found.where("component_id != doc_id").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

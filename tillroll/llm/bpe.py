@@ -40,7 +40,7 @@ SPLIT = regex.compile(
 )
 
 # Encodings of distinct words kept by one task before it starts afresh.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -81,7 +81,7 @@ class Vocabulary:
         for p, i in self.ids.items():
             self.matcher.add_word(p.decode("latin-1"), i)
         self.matcher.make_automaton()
-        self.compatible = lru_cache(maxsize=1_000_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({specials})") if specials else None
         self.known: dict[str, tuple[bytes, str]] = {}
@@ -138,6 +138,11 @@ class Vocabulary:
                 before = out[-1] if out else -1
         return out
 
+    def forget(self) -> None:
+        """Free what was kept of earlier words; worker processes outlive their tasks."""
+        self.known.clear()
+        self.compatible.cache_clear()
+
     def _remember(self, word: str) -> tuple[bytes, str]:
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
@@ -203,6 +208,7 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                  pa.array(text_hash, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        coder.forget()
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)

@@ -31,7 +31,7 @@ KNOWN_RUNS = 50_000  # most frequent (language, character run) pairs kept
 LONGEST_RUN = 4
 UNKNOWN = "und"
 MIN_SCORE = 0.5  # documents whose best language is less likely than this are rejected
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -71,6 +71,11 @@ class LanguageModel:
                     break
         return total / max(hits, 1)
 
+    def forget(self) -> None:
+        """Free the scores kept of earlier words; worker processes outlive their tasks."""
+        self.row = {}
+        self.scores = np.empty((1024, len(self.languages)))
+
     def _row_of(self, word: str) -> int:
         at = self.row[word] = len(self.row)
         if at == len(self.scores):
@@ -143,6 +148,7 @@ def classify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"],
             )
+        shared.value.forget()
 
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return docs.mapInArrow(classified, schema)

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20  # texts hashed together; a longer text is hashed by itself
+CHUNK_BYTES = 1 << 20  # texts hashed together; a longer text is hashed by itself
 
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -21,7 +21,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd factor and of its inverse modulo 2**64."""
     def series(factor: int) -> np.ndarray:
@@ -40,7 +40,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     edge = np.diff(np.concatenate([[True], _SPACES[data], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    size = 1 << max(len(data), CHUNK_BYTES).bit_length()
+    size = 1 << (max(len(data), CHUNK_BYTES + 1) - 1).bit_length()
     up, down = _powers(size)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts

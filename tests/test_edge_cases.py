@@ -83,6 +83,15 @@ def test_rfm_counts_whole_24_hour_periods(spark, edge_dir):
     ]
 
 
+def test_customer_segments_are_stored(spark, edge_dir):
+    stored = jobs.customer_segment_table(spark, edge_dir)
+    assert "customer-segments" in stored.inputFiles()[0]
+    assert [tuple(r) for r in stored.orderBy("customer_id").collect()] == [
+        (7, "United Kingdom", dt.datetime(2023, 1, 5, 9), dt.datetime(2023, 11, 2, 8), 3, D("25.50"), "2023-01", "Lost / Inactive"),
+        (8, "france", dt.datetime(2023, 10, 1), dt.datetime(2023, 10, 1), 1, D("18.00"), "2023-10", None),
+    ]
+
+
 def test_cohorts(spark, edge_dir):
     assert rows(jobs.cohort_retention(spark, edge_dir)) == [
         ("2023-01", 1, 0, 1, 0, D("0.0")),

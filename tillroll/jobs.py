@@ -40,6 +40,13 @@ def tables(spark: SparkSession, source_dir: str) -> _load.Tables:
     return prepared(spark, source_dir).tables
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a result as a table of its own and return it as read back."""
+    path = job_output_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------------------- the load
 
 
@@ -108,8 +115,8 @@ def top_products_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_segments_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RFM measures, quintile scores and segment for every identified buyer."""
-    return _reports.rfm_segments_all(tables(spark, source_dir))
+    """RFM measures, quintile scores and segment for every identified buyer, stored as a table."""
+    return _stored(_reports.rfm_segments_all(tables(spark, source_dir)), "rfm-segments")
 
 
 def rfm_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,9 +248,9 @@ def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segment_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lifetime figures, cohort month and RFM segment per customer."""
+    """Lifetime figures, cohort month and RFM segment per customer, stored as a table."""
     t = tables(spark, source_dir)
-    return _analytics.customer_segment_table(t, _reports.rfm_segments_all(t))
+    return _stored(_analytics.customer_segment_table(t, _reports.rfm_segments_all(t)), "customer-segments")
 
 
 def sales_lines_wide(spark: SparkSession, source_dir: str) -> DataFrame:

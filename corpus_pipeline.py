@@ -29,8 +29,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return one_of_each_group(docs)
+    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    return one_of_each_group(docs, words=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

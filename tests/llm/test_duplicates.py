@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from corpus_pipeline import keep_one_near_duplicate
 from tillroll.llm.exact_dedup import group_copies
 from tillroll.llm.graph import connected_components
 from tillroll.llm.jaccard_join import near_duplicates, one_of_each_group
@@ -92,6 +93,15 @@ def test_one_of_each_group_keeps_columns_and_odd_rows(spark):
         [(1, "a b c d e", 1, "x"), (3, None, 3, "z"), (None, "a b c d e", 4, "n")], key=str)
 
 
+def test_pipeline_drops_copies_at_eighty_percent(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = ["changed" if i in (30, 60) else w for i, w in enumerate(words)]
+    five = [{tuple(t[i:i + 5]) for i in range(96)} for t in (words, edited)]
+    assert 0.8 <= len(five[0] & five[1]) / len(five[0] | five[1]) < 0.85
+    df = spark.createDataFrame([(1, " ".join(words), 1, "x"), (2, " ".join(edited), 1, "x"), (3, "other", 1, "x")], SCHEMA)
+    assert {r["doc_id"] for r in keep_one_near_duplicate(spark, df, "").collect()} == {1, 3}
+
+
 def test_repeated_line_runs_match_brute_force(spark):
     rng = random.Random(5)
     lines = [" ".join(f"w{i}x{j}" for j in range(rng.choice([0, 2, 5, 9]))) for i in range(12)]

@@ -101,6 +101,14 @@ def test_main_text(spark):
     assert [tuple(r) for r in extract_main_text(df).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "Some plain words.", 17)]
 
 
+@pytest.mark.parametrize("raw", [
+    "<script>for(i=0;i<n;i++){f(i)}</script>", "<SCRIPT>if(a<b)c='</p>\"'</Script >", "<style>a<b{}</style>",
+    "<textarea>1 <b 'x</textarea>", "<iframe><i \"</iframe>",
+])
+def test_raw_text_ends_at_its_own_closing_tag(raw):
+    assert main_text(f"<body>{raw}<article><p>Some plain words.</p></article><script>g()</script></body>") == "Some plain words."
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(2)
     for _ in range(50):

@@ -22,6 +22,8 @@ from tillroll.sources.export import read_table
 
 # Elements whose content is never shown as text.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "textarea"}
+# Elements whose content has no tags in it: everything up to their own closing tag is text.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 # Elements that hold what surrounds an article.
 SURROUNDINGS = {"nav", "footer", "aside", "form", "menu", "button", "select", "dialog"}
 # Elements that begin and end a block of text.
@@ -78,6 +80,21 @@ def _opened(tag: str, attrs: str, parent: Element, number: int) -> Element:
     )
 
 
+def tokens_of(html: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and declarations of a page in order, without looking for any inside raw text."""
+    at, unclosed = 0, set()
+    while token := _TOKEN.search(html, at):
+        yield token
+        at = token.end()
+        tag = (token["tag"] or "").lower()
+        if tag in RAW and tag not in unclosed and not token["close"] and not token["attrs"].endswith("/"):
+            end = RAW[tag].search(html, at)
+            if end:
+                at = end.start()
+            else:
+                unclosed.add(tag)
+
+
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order, with white space collapsed and references decoded."""
     root = Element("")
@@ -97,7 +114,7 @@ def blocks_of(html: str) -> list[Block]:
             block.linked += len(text)
 
     link = 0
-    for token in _TOKEN.finditer(html):
+    for token in tokens_of(html):
         if not hidden:
             add(html[at: token.start()])
         at = token.end()

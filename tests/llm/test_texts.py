@@ -109,6 +109,20 @@ def test_raw_text_ends_at_its_own_closing_tag(raw):
     assert main_text(f"<body>{raw}<article><p>Some plain words.</p></article><script>g()</script></body>") == "Some plain words."
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<div class="layout no-sidebar"><article><p>Some plain words.</p></article></div>', "Some plain words."),
+    ('<div class="sidebar"><article><p>Some plain words.</p></article></div>', "Some plain words."),
+    ('<div class="page header-fixed"><main><p>Some plain words.</p></main></div>', "Some plain words."),
+    ('<article><h2 id="search-algorithms">Search algorithms</h2><p>Some plain words.</p></article>', "Search algorithms Some plain words."),
+    ('<article><p>Some plain words.</p><section id="related-work"><h2>Related work</h2><p>Others did it.</p></section></article>',
+     "Some plain words. Related work Others did it."),
+    ('<article><p>Some plain words.</p><div class="comment-list"><p>Nice post, I liked it!</p></div></article>', "Some plain words."),
+    ('<article><p>Short.</p></article><div id="comments"><article><p>A comment longer than the article itself.</p></article></div>', "Short."),
+])
+def test_names_do_not_hide_articles(page, want):
+    assert main_text(page) == want
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(2)
     for _ in range(50):

@@ -36,12 +36,20 @@ BLOCKS = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that an opening tag of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in class, id and role that mark boilerplate, and those that mark an article.
 BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I,
 )
+# Words that add nothing to a boilerplate name: "comment-list" says as much as "comments", "related-work" does not.
+PLAIN_NAME = re.compile(
+    r"(?:area|articles?|block|body|bottom|box|buttons?|container|content|form|global|inner|items?|left|links?|list|main|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|signup|site|slot|stories|thread|top|unit|wrap|wrapper|\d+)", re.I,
+)
+# What a layout has or lacks, as in "no-sidebar", is not what the element is.
+LAYOUT_NAME = re.compile(r"(?:^|(?<=\s))(?:has|hide|no|with|without)[_-]\S+", re.I)
 ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 
 _TOKEN = re.compile(
@@ -50,15 +58,20 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+_NAME_GAP = re.compile(r"[_-]+")
+
+# What being boilerplate costs a block: more than an article can earn, just as much, or less.
+SURE, LIKELY, DOUBTFUL = 12.0, 7.0, 3.0
 
 
 @dataclass
 class Element:
     tag: str
     parent: Element | None = None
-    boilerplate: bool = False
+    boilerplate: float = 0.0  # cost of its own tag and of those around it
+    named: float = 0.0  # cost of its own names
+    doubtful: bool = False  # whether its names may mean something else
     article: bool = False
-    number: int = 0
 
 
 @dataclass
@@ -69,17 +82,56 @@ class Block:
     text: str = ""
 
 
-def _opened(tag: str, attrs: str, parent: Element, number: int) -> Element:
+def _opened(tag: str, attrs: str, parent: Element) -> Element:
     names = " ".join("".join(m) for m in _NAMES.findall(attrs)) if "=" in attrs else ""
+    names = LAYOUT_NAME.sub("", names)
     in_article = parent.article or tag in ("article", "main")
-    named = tag not in ("html", "body", "article", "main") and bool(names and BOILERPLATE_NAME.search(names))
+    marks = [] if tag in ("html", "body", "article", "main") or tag in HEADINGS else [
+        name for name in names.split() if BOILERPLATE_NAME.search(name)
+    ]
+    doubtful = not any(
+        all(BOILERPLATE_NAME.fullmatch(word) or PLAIN_NAME.fullmatch(word) for word in _NAME_GAP.split(name) if word)
+        for name in marks
+    )
     site_header = tag == "header" and not in_article
     return Element(
-        tag, parent, parent.boilerplate or named or site_header or tag in SURROUNDINGS,
-        in_article or bool(names and not named and ARTICLE_NAME.search(names)), number,
+        tag, parent, SURE if site_header or tag in SURROUNDINGS else 0.0,
+        (0.0 if not marks else SURE if not parent.article else DOUBTFUL if doubtful else LIKELY), doubtful,
+        in_article or bool(names and not marks and ARTICLE_NAME.search(names)),
     )
 
 
+def _weigh_names(elements: list[Element], blocks: list[Block]) -> None:
+    """Settle what names cost, and hand the highest cost down to the elements inside.
+
+    A doubtful name does not count on an element that holds an article.  Other
+    names, such as those of comments, do not count around the main element, nor
+    around the longest article when every article has such a name around it.
+    """
+    def around(element: Element) -> Iterator[Element]:
+        while element.parent is not None:
+            element = element.parent
+            yield element
+
+    articles: dict[int, Element] = {}
+    for element in elements:
+        if element.tag in ("article", "main"):
+            articles[id(element)] = element
+            for outer in around(element):
+                if outer.doubtful or element.tag == "main":
+                    outer.named = 0.0
+    if articles and all(any(outer.named for outer in around(article)) for article in articles.values()):
+        lengths = dict.fromkeys(articles, 0)
+        for block in blocks:
+            for outer in (block.parent, *around(block.parent)):
+                if id(outer) in lengths:
+                    lengths[id(outer)] += len(block.text) - block.linked
+        for outer in around(articles[max(lengths, key=lengths.get)]):
+            outer.named = 0.0
+    for element in elements:
+        element.boilerplate = max(element.boilerplate, element.named, element.parent.boilerplate)
+
+
 def tokens_of(html: str) -> Iterator[re.Match[str]]:
     """Tags, comments and declarations of a page in order, without looking for any inside raw text."""
     at, unclosed = 0, set()
@@ -97,9 +149,9 @@ def tokens_of(html: str) -> Iterator[re.Match[str]]:
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order, with white space collapsed and references decoded."""
-    root = Element("")
-    here, block, blocks = root, None, []
-    at = number = 0
+    here, block, blocks = Element(""), None, []
+    elements: list[Element] = []
+    at = 0
     hidden = ""
 
     def add(text: str) -> None:
@@ -152,12 +204,13 @@ def blocks_of(html: str) -> list[Block]:
             if tag in SELF_CLOSING and here.tag == tag:
                 here = here.parent
             if tag not in VOID:
-                number += 1
-                here = _opened(tag, token["attrs"], here, number)
+                here = _opened(tag, token["attrs"], here)
+                elements.append(here)
     if not hidden:
         add(html[at:])
     for block in blocks:
         block.text = _SPACE.sub(" ", unescape("".join(block.pieces))).strip()
+    _weigh_names(elements, blocks)
     return [block for block in blocks if block.text]
 
 
@@ -167,8 +220,7 @@ def content_score(block: Block) -> float:
     score = 0.2 + min(words, 40) / 20 - 3.0 * min(block.linked / len(block.text), 1)
     if block.parent.article:
         score += 4
-    if block.parent.boilerplate:
-        score -= 12
+    score -= block.parent.boilerplate
     if block.parent.tag in ("h1", "h2", "h3", "blockquote", "pre"):
         score += 1
     return score

@@ -180,3 +180,33 @@ def test_licenses(spark):
         (1, "word " * 400 + "Released under the MIT License. " + "word " * 300, 1), (2, "The license of MIT", 1),
         (3, "licensed under CC BY-NC 4.0", 1), (4, None, 1)], SCHEMA)
     assert {(r["doc_id"], r["license"]) for r in find_licenses(df, notice_table(spark)).collect()} == {(1, "MIT"), (3, "CC-BY-NC-4.0")}
+
+
+def test_licenses_of_similar_wording(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+           "the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+           "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n{}"
+           "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS")
+    names = ("3. Neither the name of the Example Group nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n")
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        header.format("", 2): {"GPL-2.0"}, header.format("", 3): {"GPL-3.0"}, header.format("Affero ", 3): {"AGPL-3.0"},
+        header.format("Lesser ", "2.1"): {"LGPL-2.1"}, header.format("Lesser ", 3): {"LGPL-3.0"},
+        bsd.format(""): {"BSD-2-Clause"}, bsd.format(names): {"BSD-3-Clause"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide.": {"CC0-1.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": {"CC-BY-SA-3.0"},
+        "# SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Linux-syscall-note)\nimport os": {"MIT", "GPL-2.0"},
+    }
+    df = spark.createDataFrame([(i, f"some words {t} more words", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {i: set() for i in range(len(texts))}
+    for r in find_licenses(df, notice_table(spark)).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert got == dict(enumerate(texts.values()))

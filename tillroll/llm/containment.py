@@ -49,23 +49,38 @@ def shingle_rows(texts: DataFrame, key: str, words: int) -> DataFrame:
     return split.select(key, F.posexplode(runs).alias("at", "shingle"))
 
 
-def find_contained(texts: DataFrame, known: DataFrame, words: int = WORDS, containment: float = CONTAINMENT,
-                   miss_rate: float = MISS_RATE) -> DataFrame:
-    """``(id, item, containment, at)``: known texts found inside longer ones.
+def marked_shingles(known: DataFrame, words: int) -> DataFrame:
+    """``(item, shingle, marks)``: which of an item's ``marks`` each of its shingles holds, as bits."""
+    found = known.select("item", "marks", word_list(F.col("text")).alias("found"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("found") - (words - 1), F.lit(1)))
+    runs = found.select("item", "marks", F.explode(F.transform(starts, lambda i: F.slice("found", i, words))).alias("run"))
+    spaced = lambda found: F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
+    return (
+        runs.select("item", F.xxhash64("run").alias("shingle"), "run", F.posexplode("marks").alias("bit", "mark"))
+        .where(F.contains(spaced(F.col("run")), spaced(word_list(F.col("mark")))))
+        .groupBy("item", "shingle").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("marks"))
+    )
 
-    ``texts`` has ``(id, text)`` and ``known`` has ``(item, text)``.  An item
-    is found when a window holds at least the share ``containment`` of its
-    distinct shingles; ``containment`` in the result is the highest share and
-    ``at`` the word where that window's first shared shingle starts.  NULL or
-    empty texts match nothing, and so do rows without an id.
+
+def find_windows(texts: DataFrame, known: DataFrame, words: int = WORDS, containment: float = CONTAINMENT,
+                 miss_rate: float = MISS_RATE) -> DataFrame:
+    """``(id, item, window, found, at, end, containment)``: the windows of ``texts`` that hold a known text.
+
+    ``found`` counts the shared shingles, which lie between the words ``at``
+    and ``end``.  Where ``known`` has ``marks``, an array of phrases of up to
+    ``words`` words, each of them must be in a shared shingle.
     """
     parts = shingle_rows(known, "item", words)
     counted = parts.groupBy("item").agg(
         F.count_distinct("shingle").alias("size"), F.max("at").alias("last")
     ).withColumn("span", F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.col("last") + 1)), F.lit(1))).cast("int"))
-    items = cut_lineage(
-        parts.select("item", "shingle").distinct().join(counted.select("item", "size", "span"), "item"), "known"
-    )
+    items = parts.select("item", "shingle").distinct().join(counted.select("item", "size", "span"), "item")
+    if "marks" in known.columns:
+        needed = known.select("item", F.expr("shiftleft(1, size(marks)) - 1").alias("needed")).distinct()
+        items = items.join(needed, "item").join(marked_shingles(known, words), ["item", "shingle"], "left").fillna(0, "marks")
+    else:
+        items = items.withColumns({"needed": F.lit(0), "marks": F.lit(0)})
+    items = cut_lineage(items, "known")
     spans = cut_lineage(items.select("shingle", "span").distinct(), "spans")
 
     rows = shingle_rows(texts, "id", words)
@@ -87,11 +102,32 @@ def find_contained(texts: DataFrame, known: DataFrame, words: int = WORDS, conta
     )
     return (
         pairs.join(shared, ["id", "span", "window"]).join(items, ["item", "span", "shingle"])
-        .groupBy("id", "item", "window", "size")
-        .agg(F.count_distinct("shingle").alias("found"), F.min("at").alias("at"))
+        .groupBy("id", "item", "window", "size", "needed")
+        .agg(F.count_distinct("shingle").alias("found"), F.min("at").alias("at"), (F.max("at") + words).alias("end"),
+             F.bit_or("marks").alias("marks"))
         .withColumn("containment", F.col("found") / F.col("size"))
-        .where(F.col("containment") >= containment)
-        .groupBy("id", "item")
+        .where((F.col("containment") >= containment) & (F.col("marks") == F.col("needed")))
+        .select("id", "item", "window", "found", "at", "end", "containment")
+    )
+
+
+def best_windows(windows: DataFrame) -> DataFrame:
+    """``(id, item, containment, at)`` of the first window with the highest containment."""
+    return (
+        windows.groupBy("id", "item")
         .agg(F.max(F.struct("containment", (-F.col("at")).alias("before"))).alias("best"))
         .select("id", "item", "best.containment", (-F.col("best.before")).alias("at"))
     )
+
+
+def find_contained(texts: DataFrame, known: DataFrame, words: int = WORDS, containment: float = CONTAINMENT,
+                   miss_rate: float = MISS_RATE) -> DataFrame:
+    """``(id, item, containment, at)``: known texts found inside longer ones.
+
+    ``texts`` has ``(id, text)`` and ``known`` has ``(item, text)``.  An item
+    is found when a window holds at least the share ``containment`` of its
+    distinct shingles; ``containment`` in the result is the highest share and
+    ``at`` the word where that window's first shared shingle starts.  NULL or
+    empty texts match nothing, and so do rows without an id.
+    """
+    return best_windows(find_windows(texts, known, words, containment, miss_rate))

@@ -14,7 +14,7 @@ from tillroll.llm.bpe import encode_decode, tokenizer_path, vocabulary
 from tillroll.llm.decontaminate import find_leaks, without_leaks
 from tillroll.llm.html_text import extract_main_text, main_text, minimum_cut
 from tillroll.llm.id_coder import BLOCK, decode_blocks, encode_blocks
-from tillroll.llm.language import classify, document_languages, fit, known_language
+from tillroll.llm.language import classify, document_languages, even_share, fit, known_language
 from tillroll.llm.licenses import find_licenses, notice_table
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.url_rules import judge_urls, rule_table
@@ -86,6 +86,14 @@ def test_language_odd_rows(spark):
     assert known_language(docs.limit(0)).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(4000)] + [(5000, "le chat et le chien", "fr"), (5002, "le chat et le chien", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit(docs, fit_rows=200)
+    assert model.languages == ["en", "fr"] and model.predict("le chien")[0] == "fr"
+    assert (even_share([4000, 2], 200), even_share([3, 4], 10), even_share([], 5)) == (198, 4, 0)
+
+
 # A made-up page with the usual surroundings of an article.
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header>Site <a href=x>Home</a></header><div class="cookie-notice">We use cookies on this site, please accept them all.</div>

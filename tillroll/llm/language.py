@@ -18,14 +18,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
 
-FIT_ROWS = 10_000  # labelled documents the model is fitted on, at most
+# Bounds that languages share evenly; what a small language leaves over goes to the others.
+FIT_ROWS = 10_000  # labelled documents the model is fitted on, about
+LEAST_ROWS = 100  # documents of each language that are fitted on in any case, about
 KNOWN_WORDS = 100_000  # most frequent (language, word) pairs kept
 KNOWN_RUNS = 50_000  # most frequent (language, character run) pairs kept
 LONGEST_RUN = 4
@@ -101,12 +103,27 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def even_share(sizes: list[int], total: int) -> int:
+    """The most that each of several groups can give, or all it has, for ``total`` together."""
+    left = total
+    for i, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - i)
+        if size > share:
+            return share
+        left -= size
+    return max(sizes, default=0)
+
+
 def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
-    """Fit on up to ``fit_rows`` labelled documents that are not held out, drawn by a hash of their ids."""
-    draw = F.xxhash64("doc_id")
+    """Fit on about ``fit_rows`` labelled documents that are not held out, drawn per language by a hash of their ids."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
-    last = labelled.select(draw.alias("draw")).orderBy("draw").limit(fit_rows).agg(F.max("draw")).first()[0]
-    sample = labelled.where(draw <= F.lit(last))
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    share = max(even_share(list(sizes.values()), fit_rows), LEAST_ROWS)
+    crowded = {lang: share / size for lang, size in sizes.items() if size > share}
+    sample = labelled
+    if crowded:
+        part = F.create_map(*[F.lit(value) for pair in crowded.items() for value in pair])[F.col("lang")]
+        sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.coalesce(part, F.lit(1.0)) * (1 << 30))
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     counts = cut_lineage(
         sample.select("lang", F.explode(words).alias("entry")).groupBy("lang", "entry").count(), "words"
@@ -124,7 +141,8 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
 
     def most_frequent(table: DataFrame, limit: int) -> dict[str, dict[str, int]]:
         found: dict[str, dict[str, int]] = defaultdict(dict)
-        for row in table.orderBy(F.desc("count"), "entry", "lang").limit(limit).collect():
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "entry"))
+        for row in table.withColumn("place", place).orderBy("place", F.desc("count"), "lang").limit(limit).collect():
             found[row["entry"]][row["lang"]] = row["count"]
         return found
 

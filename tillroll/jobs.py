@@ -21,6 +21,7 @@ from tillroll.plans import analytics as _analytics
 from tillroll.plans import approx as _approx
 from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
+from tillroll.plans import merchandising as _merchandising
 from tillroll.plans import publish as _publish
 from tillroll.plans import reports as _reports
 from tillroll.session import job_output_dir
@@ -414,6 +415,24 @@ def derive_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stand_in.derive_export(t["orders"], t["lineitem"], t["customer"], t["nation"], t["part"])
 
 
+# --------------------------------------------------- returns, bundles, demand
+
+
+def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of the product."""
+    return _merchandising.match_returns_to_sales(_load.numbered_tables(prepared(spark, source_dir)))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share purchase invoices, with their lift."""
+    return _merchandising.products_bought_together(tables(spark, source_dir))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per product in the latest month, their forecast, and the next month's."""
+    return _merchandising.product_demand_forecast(tables(spark, source_dir))
+
+
 # --------------------------------------------------------- approximate reports
 
 

@@ -49,3 +49,6 @@ LAPSED_END = "2024-01-01 00:00:00"
 # Reporting cutoff for restatement and incremental jobs when none is given:
 # the end of the 2024 reporting year.
 DEFAULT_CUTOFF = "2024-12-31 23:59:59"
+
+# A cutoff after every delivery.
+END_OF_TIME = "9999-12-31 23:59:59"

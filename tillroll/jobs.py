@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_CUTOFF
+from tillroll.config import DEFAULT_CUTOFF, END_OF_TIME
 from tillroll.operators.clean import load_rules
 
 from tillroll.operators import checks as _table_checks
@@ -83,7 +83,7 @@ def invoices_header(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invoice_lines_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every clean row as a line numbered 1..N in file order."""
-    return _load.number_lines(tables(spark, source_dir).lines)
+    return _load.number_lines(tables(spark, source_dir).lines).drop("is_product")
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,7 +478,11 @@ def late_drop_restatement(spark: SparkSession, source_dir: str, cutoff: str = DE
 
 
 def incremental_load(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Apply the drops received by ``cutoff`` to a fresh incremental state."""
+    """Merge the drops received by ``cutoff`` and then all others into one set of
+    stored tables, and return their invoices."""
     export = read_export(spark, source_dir)
     root = job_output_dir(spark, "incremental")
-    return _ingest.incremental_load(spark, export, root, load_rules(export.aliases, export.charges), cutoff)
+    rules = load_rules(export.aliases, export.charges)
+    for until in (cutoff, END_OF_TIME):
+        _ingest.incremental_load(spark, export, root, rules, until)
+    return read_tables(spark, root).invoices.drop("invoice_month")

@@ -78,7 +78,11 @@ def build_invoices(clean: DataFrame) -> DataFrame:
 
 LINE_COLUMNS = ("invoice_no", "stock_code", "quantity", "unit_price", "line_revenue")
 
+# Kept on every line as well as in the products, so that reports on products or
+# charges need not bring all lines of a popular code together to look it up.
+LINE_FLAG = "is_product"
+
 
 def build_lines(clean: DataFrame) -> DataFrame:
     """Invoice lines keyed by file position; numbering is a separate step."""
-    return clean.select("_pos", *LINE_COLUMNS)
+    return clean.select("_pos", *LINE_COLUMNS, LINE_FLAG)

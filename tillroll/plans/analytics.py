@@ -157,8 +157,7 @@ def product_return_rates(t: Tables) -> DataFrame:
 
 def fee_revenue_by_month(t: Tables) -> DataFrame:
     """Charge lines and their revenue per month and charge code."""
-    charges = t.products.where(F.col("is_product") == 0).select("stock_code")
-    lines = t.lines.join(charges, "stock_code", "left_semi").join(
+    lines = R.flagged_lines(t).where(F.col("is_product") == 0).join(
         t.invoices.select("invoice_no", "invoice_date"), "invoice_no"
     )
     per = lines.groupBy(month_of("invoice_date").alias("month"), "stock_code").agg(
@@ -182,8 +181,7 @@ def monthly_quality_trend(t: Tables, guest_id: int = C.GUEST_ID) -> DataFrame:
         F.count_if(F.col("customer_id") == guest_id).alias("_g"),
         F.count_if(F.col("is_cancelled") == 1).alias("_c"),
     )
-    flags = t.products.select("stock_code", "is_product")
-    per_invoice = t.lines.join(flags, "stock_code").groupBy("invoice_no").agg(
+    per_invoice = R.flagged_lines(t).groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("_l"),
         F.count_if(F.col("unit_price") <= 0).alias("_bad"),
         F.count_if(F.col("is_product") == 0).alias("_fee"),
@@ -247,7 +245,7 @@ def sales_lines_wide(t: Tables) -> DataFrame:
     """Every numbered line with its invoice, customer and product attributes."""
     heads = t.invoices.select("invoice_no", "invoice_date", "is_cancelled", "customer_id")
     out = (
-        t.lines.join(heads, "invoice_no")
+        t.lines.drop("is_product").join(heads, "invoice_no")
         .join(R.customer_country(t), "customer_id")
         .join(t.products.select("stock_code", "description", "is_product"), "stock_code")
     )
@@ -272,19 +270,17 @@ def charge_share_by_country(t: Tables) -> DataFrame:
     """Charge lines, and charge revenue as a share of product revenue, per
     month and customer country.
 
-    Lines are summed per invoice and code before they meet the products, so no
-    raw line is shuffled on a popular code.
+    Lines are summed per invoice before they meet the invoices.
     """
-    sums = t.lines.groupBy("invoice_no", "stock_code").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("line_revenue").alias("_rev")
-    )
     charge = F.col("is_product") == 0
+    sums = R.flagged_lines(t).groupBy("invoice_no").agg(
+        F.count_if(charge).alias("_n"), F.sum(F.when(charge, F.col("line_revenue"))).alias("_charge"),
+        F.sum(F.when(~charge, F.col("line_revenue"))).alias("_product"),
+    )
     grid = (
-        sums.join(t.products.select("stock_code", "is_product"), "stock_code")
-        .join(t.invoices.select("invoice_no", "customer_id", "invoice_date"), "invoice_no")
+        sums.join(t.invoices.select("invoice_no", "customer_id", "invoice_date"), "invoice_no")
         .groupBy("customer_id", month_of("invoice_date").alias("month"))
-        .agg(F.sum(F.when(charge, F.col("_n"))).alias("_n"), F.sum(F.when(charge, F.col("_rev"))).alias("_charge"),
-             F.sum(F.when(~charge, F.col("_rev"))).alias("_product"))
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_charge", "_product")])
         .join(R.customer_country(t), "customer_id").groupBy("month", "country")
         .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_charge", "_product")])
     )

@@ -24,6 +24,7 @@ from tillroll.operators.clean import (
 from tillroll.operators.dedupe import dedupe_rows
 from tillroll.operators.model import (
     LINE_COLUMNS,
+    LINE_FLAG,
     build_customers,
     build_invoices,
     build_lines,
@@ -87,9 +88,9 @@ def clean_export(prepared: Prepared) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """invoice_line_id 1..N in file order, then the line columns."""
+    """invoice_line_id 1..N in file order, then the line columns and the product flag."""
     numbered = file_order_numbers(lines, "invoice_line_id")
-    return numbered.select("invoice_line_id", *LINE_COLUMNS)
+    return numbered.select("invoice_line_id", *LINE_COLUMNS, LINE_FLAG)
 
 
 def numbered_tables(prepared: Prepared) -> Tables:

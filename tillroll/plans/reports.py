@@ -37,20 +37,27 @@ def in_period(invoices: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def flagged_lines(t: Tables) -> DataFrame:
+    """Lines with ``is_product``, which loads keep on every line; tables
+    without it look it up in the products."""
+    if "is_product" in t.lines.columns:
+        return t.lines
+    return t.lines.join(t.products.select("stock_code", "is_product"), "stock_code", "left")
+
+
 def product_lines(t: Tables) -> DataFrame:
     """Lines of real products (charges dropped); cancellations still in."""
-    products = t.products.where(F.col("is_product") == 1).select("stock_code")
     heads = t.invoices.select("invoice_no", "customer_id", "invoice_date", "is_cancelled")
-    return t.lines.join(products, "stock_code", "left_semi").join(heads, "invoice_no")
+    return flagged_lines(t).where(F.col("is_product") == 1).drop("is_product").join(heads, "invoice_no")
 
 
 def monthly_frame(t: Tables) -> DataFrame:
-    """Net product revenue per month, the frame both monthly reports share."""
-    per_month = (
-        product_lines(t)
-        .groupBy(month_of("invoice_date").alias("month"))
-        .agg(F.sum("line_revenue").alias("_rev"))
-    )
+    """Net product revenue per month, the frame both monthly reports share.
+    Lines are summed per invoice before they meet the invoices."""
+    sold = flagged_lines(t).where(F.col("is_product") == 1)
+    per_invoice = sold.groupBy("invoice_no").agg(F.sum("line_revenue").alias("_rev"))
+    dated = per_invoice.join(t.invoices.select("invoice_no", "invoice_date"), "invoice_no")
+    per_month = dated.groupBy(month_of("invoice_date").alias("month")).agg(F.sum("_rev").alias("_rev"))
     return per_month.select("month", round_money(F.col("_rev")).alias("monthly_revenue"))
 
 
@@ -112,8 +119,7 @@ def country_product_revenue(t: Tables, countries: DataFrame | None = None) -> Da
 def invoice_stats(t: Tables) -> DataFrame:
     """Per invoice with lines: line count, total value and product-only value
     (unrounded sums)."""
-    flags = t.products.select("stock_code", "is_product")
-    per_invoice = t.lines.join(flags, "stock_code").groupBy("invoice_no").agg(
+    per_invoice = flagged_lines(t).groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("line_revenue").alias("_total"),
         F.sum(F.when(F.col("is_product") == 1, F.col("line_revenue"))).alias("_ptotal"),
@@ -217,8 +223,7 @@ def data_quality(t: Tables, guest_id: int = C.GUEST_ID) -> DataFrame:
         percent(F.col("g"), F.col("n"), 2, vtype).alias("guest"),
         percent(F.col("c"), F.col("n"), 2, vtype).alias("cancelled"),
     )
-    flags = t.products.select("stock_code", "is_product")
-    lin = t.lines.join(flags, "stock_code", "left").agg(
+    lin = flagged_lines(t).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("unit_price") <= 0).alias("bad"),
         F.count_if(F.col("is_product") == 0).alias("fee"),

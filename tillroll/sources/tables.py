@@ -12,13 +12,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
+from tillroll.operators.model import LINE_COLUMNS, LINE_FLAG
 
 TABLE_NAMES = ("customers", "products", "invoices", "invoice_lines")
 PUBLISH_LOG = "_publish"
+PUBLISH_SCHEMA = "snapshot_id string, path string, published_at timestamp_ntz, line_paths array<string>"
+LINE_TABLE_COLUMNS = ("invoice_line_id", *LINE_COLUMNS, LINE_FLAG)
 # Declared, since a partitioned table without rows has no file to take it from.
 INVOICE_SCHEMA = "invoice_no string, customer_id bigint, invoice_date timestamp_ntz, is_cancelled int, invoice_month string"
 
@@ -60,37 +63,42 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, snapshot_id: str,
     return base
 
 
-def publish(spark: SparkSession, root: str, snapshot_id: str) -> None:
-    """Make a written snapshot current by appending it to the publish log."""
-    row = [(snapshot_id, snapshot_path(root, snapshot_id), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    log = spark.createDataFrame(row, "snapshot_id string, path string, published_at timestamp_ntz")
+def publish(spark: SparkSession, root: str, snapshot_id: str, line_paths: list[str] | None = None) -> None:
+    """Make a written snapshot current by appending it to the publish log.
+
+    ``line_paths`` names the folders that hold its invoice lines when they are
+    not in the snapshot's own folder.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    log = spark.createDataFrame([(snapshot_id, snapshot_path(root, snapshot_id), now, line_paths)], PUBLISH_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str:
-    """Path of the newest published snapshot under ``root``."""
-    log = spark.read.parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
-    row = log.orderBy(F.desc("published_at"), F.desc("snapshot_id")).select("path").first()
+def current_snapshot(spark: SparkSession, root: str) -> Row:
+    """The publish log's row of the newest snapshot under ``root``."""
+    log = spark.read.schema(PUBLISH_SCHEMA).parquet(f"{root.rstrip('/')}/{PUBLISH_LOG}")
+    row = log.orderBy(F.desc("published_at"), F.desc("snapshot_id")).first()
     if row is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return row["path"]
+    return row
 
 
 def read_tables(spark: SparkSession, root: str):
     """The four tables of the current snapshot (invoices keep their
     ``invoice_month`` partition column for pruning)."""
-    return snapshot_tables(spark, current_snapshot(spark, root))
+    current = current_snapshot(spark, root)
+    return snapshot_tables(spark, current["path"], current["line_paths"])
 
 
-def snapshot_tables(spark: SparkSession, base: str):
-    """The four tables stored in one snapshot folder."""
+def snapshot_tables(spark: SparkSession, base: str, line_paths: list[str] | None = None):
+    """The four tables stored in one snapshot folder, or with their lines elsewhere."""
     from tillroll.plans.load import Tables
 
     return Tables(
         customers=spark.read.parquet(f"{base}/customers"),
         products=spark.read.parquet(f"{base}/products"),
         invoices=spark.read.schema(INVOICE_SCHEMA).parquet(f"{base}/invoices"),
-        lines=spark.read.parquet(f"{base}/invoice_lines"),
+        lines=spark.read.parquet(*(line_paths or [f"{base}/invoice_lines"])).select(*LINE_TABLE_COLUMNS),
     )
 
 
@@ -99,4 +107,4 @@ def register_views(tables) -> None:
     tables.customers.createOrReplaceTempView("customers")
     tables.products.createOrReplaceTempView("products")
     tables.invoices.createOrReplaceTempView("invoices")
-    tables.lines.createOrReplaceTempView("invoice_lines")
+    tables.lines.drop("is_product").createOrReplaceTempView("invoice_lines")

@@ -3,8 +3,7 @@
 from tillroll.plans.load_sql import load_ctes
 
 INCREMENTAL_LOAD_SQL = (
-    "WITH rows_a AS (SELECT * FROM export_lines WHERE drop_id IN (SELECT drop_id FROM export_drops "
-    "WHERE received_at <= TIMESTAMP '2024-12-31 23:59:59')),\n"
+    "WITH rows_a AS (SELECT * FROM export_lines WHERE drop_id IN (SELECT drop_id FROM export_drops)),\n"
     + load_ctes("rows_a", "_a").strip()
     + "\nSELECT invoice_no, customer_id, invoice_date, is_cancelled FROM invoices_a"
 )

@@ -30,9 +30,9 @@ from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
 
 DEPTH = 5  # bytes of context
-CHUNK_BYTES = 64 << 20  # of text scored together
+CHUNK_BYTES = 32 << 20  # of text scored together
 PART_GRAMS = 1 << 20  # whose part of the tree one task builds
-SLICE = 1 << 21  # positions looked up at once
+SLICE = 1 << 20  # positions looked up at once
 END = 0xFF  # never part of UTF-8: ends every text, and stands before it
 END_WORD = b""  # counts the ends of texts among the words
 

@@ -149,7 +149,7 @@ def test_url_rules_and_aliases(spark):
         (4, "http://x.com/de/9", ""), (5, "http://new.net/a", link.format("http://x.com/de/9")), (6, None, None), (7, "no scheme", ""),
         (8, "http://other.net/b", link.format("http://new.net/a")), (9, "http://badexample.org", ""), (10, "http://p.net/q", ""),
         (11, "http://p.net/r", '<meta http-equiv="refresh" content="0; url=/q">'), (12, "http://p.net/q", link.format("http://x.com/de/1")),
-        (13, "http://p.net/s", link.format("http://x.com/fr/1")), (14, "http://p.net/s#top", link.format("http://x.com/de/1")),
+        (13, "http://p.net/s", link.format("http://x.com/fr/1")), (14, "http://p.net/s#top", link.format("http://x.com/de/2")),
     ], "page_id bigint, url string, html string")
     got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, rule_table(spark)).collect()}
     assert got[1] == ("a.example.org", "/es/1", "example.org/es/", "block")

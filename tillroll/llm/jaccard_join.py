@@ -169,10 +169,9 @@ def linked_classes(members: DataFrame, sets: DataFrame, percent: int, tile: int)
     tiles = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
     own = F.array(F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    placed = cut_lineage(
+    places = cut_lineage(
         members.join(tiles, "leader")
-        .withColumn("tile", F.explode(F.when(F.col("id") == F.col("leader"), every).otherwise(own)))
-        .join(sets, "id"), "members",
+        .withColumn("tile", F.explode(F.when(F.col("id") == F.col("leader"), every).otherwise(own))), "places",
     )
 
     def with_leader(table: pa.Table) -> pa.Table:
@@ -191,11 +190,15 @@ def linked_classes(members: DataFrame, sets: DataFrame, percent: int, tile: int)
         })
 
     near = cut_lineage(
-        placed.groupBy("leader", "tile").applyInArrow(with_leader, f"src {kind}, dst {kind}, leader {kind}"), "links"
+        places.join(sets, "id").groupBy("leader", "tile").applyInArrow(with_leader, f"src {kind}, dst {kind}, leader {kind}"), "links"
     )
 
     # Sets away from the leader of a gathering with several tiles: search them in the other tiles too.
+    linked = near.where("dst IS NOT NULL").select("src", "dst")
     away = near.where("dst IS NULL").select("leader", F.col("src").alias("id"))
+    if not away.limit(1).count():
+        return linked
+    placed = cut_lineage(places.join(away.select("leader").distinct(), "leader", "left_semi").join(sets, "id"), "members")
     queries = placed.join(away, ["leader", "id"], "left_semi").withColumnRenamed("tile", "part")
     parts = queries.select("leader", "part").distinct()
     rows = (
@@ -211,7 +214,7 @@ def linked_classes(members: DataFrame, sets: DataFrame, percent: int, tile: int)
         return pa.table({"src": take(0), "dst": take(1)})
 
     far = rows.groupBy("leader", "tile", "part").applyInArrow(across, f"src {kind}, dst {kind}")
-    return near.where("dst IS NOT NULL").select("src", "dst").unionByName(far)
+    return linked.unionByName(far)
 
 
 def slot_of(doc_id: Column) -> Column:

@@ -52,8 +52,8 @@ SPACE_PIECE = "\u2581"
 BEFORE = "x"  # stands before a word while it is cut, since the second tokenizer adds a space to a text
 
 RUN_WORDS = 4096  # encoded at once
-KEPT_BYTES = 6 << 20  # words whose alignment a task keeps before it starts afresh
-BLOCK_BYTES = 8 << 20  # texts aligned and stored together
+KEPT_BYTES = 3 << 19  # words whose alignment a task keeps before it starts afresh
+BLOCK_BYTES = 1 << 20  # texts aligned and stored together
 SLICES = 61  # a prime, so that slices are about equally full
 FAN_IN = 16  # vectors summed by one task
 TABLE_BYTES = 96 << 20  # of the pair table, sent to the executors at once
@@ -74,13 +74,18 @@ class Aligned:
     names: list[str]
 
 
+def ranked(ranks: bytes) -> dict[bytes, int]:
+    """The byte sequences of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class Aligner:
     """Two tokenizers over the same bytes: ranks of byte sequences, and pieces."""
 
     def __init__(self, ranks: bytes, pieces: bytes) -> None:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        table = ranked(ranks)
+        self.ranks = ranks
         self.first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=table, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.skip = len(self.second.encode(BEFORE))
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
@@ -110,7 +115,8 @@ class Aligner:
     def _first_ids(self, text: str) -> np.ndarray:
         if not self.long_gap.search(text):
             return self.first.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
-        coders = (self.first, self.unsplit)
+        unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranked(self.ranks), special_tokens={})
+        coders = (self.first, unsplit)
         ids = [coders[k % 2].encode_ordinary(part) for k, part in enumerate(self.long_gap.split(text))]
         return np.fromiter(chain.from_iterable(ids), np.int64)
 

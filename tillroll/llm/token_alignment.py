@@ -21,6 +21,7 @@ text is aligned word by word, and each task aligns a repeated word only once.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -94,6 +95,8 @@ class Aligner:
             for i, name in enumerate(names)
         ]
         self.size = len(names)
+        if self.size * (max(table.values()) + 1) > 1 << 32:
+            raise ValueError("pairs of ids of these vocabularies do not fit 32 bits")
         self.first_width = np.zeros(max(table.values()) + 1, np.int64)
         self.first_width[list(table.values())] = list(map(len, table))
         self.second_width = np.array(list(map(len, self.piece)), np.int64)
@@ -174,6 +177,13 @@ def aligner(ranks: bytes, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
+def forget_aligner() -> None:
+    """Free the tokenizers; worker processes outlive the tasks that need them."""
+    aligner.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 class Words:
     """The words a task has met lately, with their alignment."""
 
@@ -267,10 +277,11 @@ def aligned_blocks(docs: DataFrame, coder) -> DataFrame:
             lists = [pa.array([block.column("doc_id").to_pylist()], pa.list_(block.schema.field("doc_id").type)),
                      pa.array([digests], pa.list_(pa.string()))]
             numbers = packed(counts, length.astype(np.int32), local.astype(np.int32),
-                             words.counts[3][distinct].astype(np.int32), words.links(distinct))
+                             words.counts[3][distinct].astype(np.int32), words.links(distinct).astype(np.uint32))
             yield pa.RecordBatch.from_arrays(lists + numbers, names=names)
             if words.held > KEPT_BYTES:
                 words.clear()
+        words.clear()
 
     schema = (f"doc_id array<{dict(docs.dtypes)['doc_id']}>, groups_sha256 array<string>, counts binary, "
               "length binary, word binary, links binary, pairs binary")
@@ -289,13 +300,15 @@ def count_pairs(stored: DataFrame) -> DataFrame:
     """How often each pair of ids is linked, counted by every task for itself."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_aligner()
         task = TaskContext.get().partitionId()
         pairs, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                (row,) = batch.slice(i, 1).to_pylist()
                 links = unpacked(row, "links")
                 times = np.repeat(np.bincount(unpacked(row, "word"), minlength=len(links)), links)
-                merged, where = np.unique(np.concatenate([pairs, unpacked(row, "pairs", np.int64)]), return_inverse=True)
+                merged, where = np.unique(np.concatenate([pairs, unpacked(row, "pairs", np.uint32).astype(np.int64)]), return_inverse=True)
                 sums = np.bincount(where, np.concatenate([sums, times])).astype(np.int64)
                 pairs = merged
         columns = [pa.array(np.full(len(pairs), task, np.int32)), pa.array(pairs), pa.array(sums)]
@@ -446,11 +459,13 @@ def look_up(stored: DataFrame, size: int, shared) -> DataFrame:
     names = stored.columns
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_aligner()
         table = PairTable(*shared.value)
         for batch in batches:
-            for i, row in enumerate(batch.select(["length", "word", "links", "pairs", "n_best", "count_sum"]).to_pylist()):
+            for i in range(batch.num_rows):
+                (row,) = batch.slice(i, 1).select(["length", "word", "links", "pairs", "n_best", "count_sum"]).to_pylist()
                 links, length, word = unpacked(row, "links"), unpacked(row, "length"), unpacked(row, "word")
-                distinct, where = np.unique(unpacked(row, "pairs", np.int64), return_inverse=True)
+                distinct, where = np.unique(unpacked(row, "pairs", np.uint32).astype(np.int64), return_inverse=True)
                 counts = table.counts(distinct)
                 best = (counts > 0) & (counts == table.best[distinct % size])
                 out = batch.slice(i, 1)

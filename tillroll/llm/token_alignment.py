@@ -60,6 +60,7 @@ FAN_IN = 16  # vectors summed by one task
 TABLE_BYTES = 96 << 20  # of the pair table, sent to the executors at once
 
 PAIR_SCHEMA = "task int, pair bigint, n bigint"
+SUMMARY_COLUMNS = ["doc_id", "groups_sha256", "counts", "n_best", "count_sum"]
 RESULT_COLUMNS = (
     "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 )
@@ -454,8 +455,9 @@ def highest_counts(table: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def look_up(stored: DataFrame, size: int, shared) -> DataFrame:
-    """Per block, add what one part of the pair table says to ``n_best`` and ``count_sum``, packed like the rest."""
+def look_up(stored: DataFrame, size: int, shared, kept: list[str]) -> DataFrame:
+    """Per block, add what one part of the pair table says to ``n_best`` and
+    ``count_sum``, packed like the rest, and return the columns ``kept``."""
     names = stored.columns
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -474,9 +476,9 @@ def look_up(stored: DataFrame, size: int, shared) -> DataFrame:
                     before = unpacked(row, column, np.int64)
                     (cell,) = packed(sums + before if len(before) else sums)
                     out = out.set_column(names.index(column), column, cell)
-                yield out
+                yield out.select(kept)
 
-    return stored.mapInArrow(found, stored.schema)
+    return stored.mapInArrow(found, stored.select(kept).schema)
 
 
 def per_document(stored: DataFrame, doc_type: str) -> DataFrame:
@@ -492,7 +494,7 @@ def per_document(stored: DataFrame, doc_type: str) -> DataFrame:
 
     schema = f"doc_id {doc_type}, {RESULT_COLUMNS}"
     names = [c.split()[0] for c in schema.split(", ")]
-    return stored.select("doc_id", "groups_sha256", "counts", "n_best", "count_sum").mapInArrow(rows, schema)
+    return stored.mapInArrow(rows, schema)
 
 
 def align_tokens(docs: DataFrame, folder: str, table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -537,9 +539,8 @@ def align_tokens(docs: DataFrame, folder: str, table_bytes: int = TABLE_BYTES) -
     stored = stored.withColumns({"n_best": F.lit(b""), "count_sum": F.lit(b"")})
     for part in parts:
         rows = [r.asDict() for r in table.where(F.col("slice").isin(part)).collect()]
-        stored = look_up(stored, size, spark.sparkContext.broadcast((rows, best)))
-        if part is not parts[-1]:
-            stored = cut_lineage(stored, "links")
+        kept = SUMMARY_COLUMNS if part is parts[-1] else stored.columns
+        stored = cut_lineage(look_up(stored, size, spark.sparkContext.broadcast((rows, best)), kept), "links")
     return per_document(stored, dict(docs.dtypes)["doc_id"])
 
 

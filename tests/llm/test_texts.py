@@ -131,6 +131,27 @@ def test_names_do_not_hide_articles(page, want):
     assert main_text(page) == want
 
 
+# Made-up pages: a form around everything, a form that is one, no head or body tags, a link between paragraphs.
+@pytest.mark.parametrize("page, want", [
+    ('<body><form id="all"><nav><a href="x">Home</a></nav><div><h1>Head</h1><p>Ten words or more make this the story of the page.</p></div></form></body>',
+     "Head Ten words or more make this the story of the page."),
+    ("<body><form><label>Name</label><p>Log in</p></form><p>Some plain words.</p></body>", "Some plain words."),
+    ("<html><head><title>T</title><meta charset=utf-8><p>Some plain words.</html>", "Some plain words."),
+    ('<div><p>Some plain words.</p><p><a href="x">See the full report</a></p><p>The last ones.</p></div>',
+     "Some plain words. See the full report The last ones."),
+    ('<div><p>Some plain words.</p></div><ul><li><a href="a">One</a><li><a href="b">Two</a><li><a href="c">Three</a></ul>', "Some plain words."),
+    ("<p>Some plain words.</p><div class=x", "Some plain words."),
+])
+def test_common_page_layouts(page, want):
+    assert main_text(page) == want
+
+
+def test_very_long_pages():
+    text, links = "<p>word of a paragraph</p>", "<li><a href=x>a link</a></li>"
+    assert main_text(text * 25_000 + links * 25_000) == " ".join(["word of a paragraph"] * 25_000)
+    assert main_text('<a "' * 20_000) == ""
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(2)
     for _ in range(50):

@@ -2,9 +2,9 @@
 
 A page is read as a row of text blocks, each with the elements around it.  A
 small linear model gives every block a cost for being called content and one
-for being called boilerplate; neighbours on the page, and more so blocks with
-the same parent element, pay for being labelled differently.  The cheapest
-labelling of all blocks together is a minimum cut, found by maximum flow.
+for being called boilerplate; neighbours on the page and near siblings in its
+element tree pay for being labelled differently.  The cheapest labelling of
+all blocks together is a minimum cut, found by maximum flow.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.export import read_table
 
-# Elements whose content is never shown as text.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "textarea"}
+# Elements whose content is never shown as text.  A page's head has no text but in these.
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "textarea"}
 # Elements whose content has no tags in it: everything up to their own closing tag is text.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 # Elements that hold what surrounds an article.
@@ -54,7 +55,7 @@ ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S,
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
@@ -62,6 +63,11 @@ _NAME_GAP = re.compile(r"[_-]+")
 
 # What being boilerplate costs a block: more than an article can earn, just as much, or less.
 SURE, LIKELY, DOUBTFUL = 12.0, 7.0, 3.0
+# Blocks of at least this many words are prose rather than labels.
+PROSE_WORDS = 10
+# What labelling two blocks differently costs: neighbours, siblings, and siblings with one in between.
+NEIGHBOURS, SIBLINGS, NEAR_SIBLINGS = 0.3, 0.7, 0.5
+LEAST_FLOW = 1e-9  # less than this is a rounding error
 
 
 @dataclass
@@ -101,6 +107,27 @@ def _opened(tag: str, attrs: str, parent: Element) -> Element:
     )
 
 
+def _open_page_forms(elements: list[Element], blocks: list[Block]) -> None:
+    """Let a form count as part of the page's layout when it holds most of the page's prose.
+
+    Some sites wrap every page in one form.
+    """
+    if not any(element.tag == "form" for element in elements):
+        return
+    prose: dict[int, int] = {}
+    total = 0
+    for block in blocks:
+        if block.text.count(" ") + 1 >= PROSE_WORDS:
+            size = max(len(block.text) - block.linked, 0)
+            total += size
+            prose[id(block.parent)] = prose.get(id(block.parent), 0) + size
+    for element in reversed(elements):  # inner elements come before those around them
+        size = prose.get(id(element), 0)
+        prose[id(element.parent)] = prose.get(id(element.parent), 0) + size
+        if element.tag == "form" and 2 * size > total:
+            element.boilerplate = 0.0
+
+
 def _weigh_names(elements: list[Element], blocks: list[Block]) -> None:
     """Settle what names cost, and hand the highest cost down to the elements inside.
 
@@ -133,8 +160,12 @@ def _weigh_names(elements: list[Element], blocks: list[Block]) -> None:
 
 
 def tokens_of(html: str) -> Iterator[re.Match[str]]:
-    """Tags, comments and declarations of a page in order, without looking for any inside raw text."""
+    """Tags, comments and declarations of a page in order, without looking for any inside raw text.
+
+    A tag that is still open at the end of the page ends there.
+    """
     at, unclosed = 0, set()
+    html += ">"
     while token := _TOKEN.search(html, at):
         yield token
         at = token.end()
@@ -176,12 +207,7 @@ def blocks_of(html: str) -> list[Block]:
         if hidden:
             if token["close"] and tag == hidden:
                 hidden = ""
-            elif hidden == "head" and tag == "body":
-                hidden = ""
-            else:
-                continue
-            if tag != "body":
-                continue
+            continue
         if token["close"]:
             if tag == "a":
                 link = max(link - 1, 0)
@@ -210,6 +236,7 @@ def blocks_of(html: str) -> list[Block]:
         add(html[at:])
     for block in blocks:
         block.text = _SPACE.sub(" ", unescape("".join(block.pieces))).strip()
+    _open_page_forms(elements, blocks)
     _weigh_names(elements, blocks)
     return [block for block in blocks if block.text]
 
@@ -221,7 +248,7 @@ def content_score(block: Block) -> float:
     if block.parent.article:
         score += 4
     score -= block.parent.boilerplate
-    if block.parent.tag in ("h1", "h2", "h3", "blockquote", "pre"):
+    if block.parent.tag in ("p", "h1", "h2", "h3", "blockquote", "pre"):
         score += 1
     return score
 
@@ -242,24 +269,56 @@ def minimum_cut(scores: list[float], ties: dict[tuple[int, int], float]) -> list
         room[a][b] = room[a].get(b, 0.0) + cost
         room[b][a] = room[b].get(a, 0.0) + cost
     while True:
-        came = {source: source}
+        # Each round sends all the flow that shortest paths can carry.
+        depth = {source: 0}
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             a = queue.popleft()
             for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
+                if left > LEAST_FLOW and b not in depth:
+                    depth[b] = depth[a] + 1
                     queue.append(b)
-        if sink not in came:
-            return [i in came for i in range(len(scores))]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in depth:
+            return [i in depth for i in range(len(scores))]
+        untried = [list(links) for links in room]
+        path = [source]
+        while path:
+            a = path[-1]
+            if a == sink:
+                steps = list(pairwise(path))
+                flow = min(room[x][y] for x, y in steps)
+                for x, y in steps:
+                    room[x][y] -= flow
+                    room[y][x] += flow
+                full = next(i for i, (x, y) in enumerate(steps) if room[x][y] <= LEAST_FLOW)
+                del path[full + 1:]
+            elif not untried[a]:
+                path.pop()
+                if path:
+                    untried[path[-1]].pop()
+            elif room[a][untried[a][-1]] > LEAST_FLOW and depth.get(untried[a][-1]) == depth[a] + 1:
+                path.append(untried[a][-1])
+            else:
+                untried[a].pop()
+
+
+def ties_between(blocks: list[Block]) -> dict[tuple[int, int], float]:
+    """What it costs to label two blocks differently, for neighbours and near siblings."""
+    ties: dict[tuple[int, int], float] = {}
+    siblings: dict[int, list[int]] = {}
+
+    def tie(a: int, b: int, cost: float) -> None:
+        if blocks[a].parent.boilerplate == blocks[b].parent.boilerplate:
+            ties[a, b] = ties.get((a, b), 0.0) + cost
+
+    for i, block in enumerate(blocks):
+        if i:
+            tie(i - 1, i, NEIGHBOURS)
+        before = siblings.setdefault(id(block.parent.parent), [])
+        for j, cost in zip(reversed(before[-2:]), (SIBLINGS, NEAR_SIBLINGS)):
+            tie(j, i, cost)
+        before.append(i)
+    return ties
 
 
 def main_text(html: str | None) -> str:
@@ -268,12 +327,7 @@ def main_text(html: str | None) -> str:
     scores = [content_score(block) for block in blocks]
     if all(score > 0 for score in scores):
         return " ".join(block.text for block in blocks)
-    ties: dict[tuple[int, int], float] = {}
-    for i in range(len(blocks) - 1):
-        a, b = blocks[i].parent, blocks[i + 1].parent
-        if a.boilerplate == b.boilerplate:
-            ties[i, i + 1] = 1.0 if a.parent is b.parent else 0.3
-    return " ".join(block.text for block, kept in zip(blocks, minimum_cut(scores, ties)) if kept)
+    return " ".join(block.text for block, kept in zip(blocks, minimum_cut(scores, ties_between(blocks))) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_near_duplicate
 from tillroll.llm.exact_dedup import group_copies
@@ -135,6 +136,9 @@ def test_copies_are_dropped_and_clean_documents_stay(spark):
                                "doc_id bigint, text string, n_chars bigint")
     assert sorted(map(tuple, without_repeated_runs(df).collect())) == [
         (1, f"a\n{passage}", 1), (2, "b", 1), (4, "short", 4), (5, "short", 5)]
+    clashing = {name: F.lit(name) for name in ("lines_deleted", "version", "cut", "split", "copy", "at")}
+    assert sorted(map(tuple, without_repeated_runs(df.withColumns(clashing)).collect())) == [
+        (*row, *clashing) for row in [(1, f"a\n{passage}", 1), (2, "b", 1), (4, "short", 4), (5, "short", 5)]]
 
 
 def test_empty_tables(spark):

@@ -76,13 +76,14 @@ def test_languages_held_out(spark, data_root):
 
 
 def test_language_odd_rows(spark):
-    schema = "doc_id bigint, text string, lang string, score string"
+    schema = "doc_id bigint, text string, lang string, Score string"
     rows = [(i, t, l, "s") for i, (t, l) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 10)]
-    docs = spark.createDataFrame([*rows, (100, None, "en", "s"), (101, "12 !?", None, "s"), (102, "the dogs", None, "s")], schema)
+    docs = spark.createDataFrame([*rows, (100, None, "en", "s"), (101, "12 !? ² ½", None, "s"), (102, "the dogs", None, "s")], schema)
     got = {r["doc_id"]: r["lang_pred"] for r in classify(docs, fit(docs)).collect()}
     assert (got[100], got[101], got[102]) == ("und", "und", "en")
     kept = known_language(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(20)) | {102}
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(r for r in map(tuple, docs.collect()) if r[0] not in (100, 101))
     assert known_language(docs.limit(0)).count() == 0
 
 

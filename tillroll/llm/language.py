@@ -11,64 +11,71 @@ is then classified on its whole text.
 
 from __future__ import annotations
 
-import math
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.text import free_name
 from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
 
 # Bounds that languages share evenly; what a small language leaves over goes to the others.
 FIT_ROWS = 10_000  # labelled documents the model is fitted on, about
 LEAST_ROWS = 100  # documents of each language that are fitted on in any case, about
-KNOWN_WORDS = 100_000  # most frequent (language, word) pairs kept
-KNOWN_RUNS = 50_000  # most frequent (language, character run) pairs kept
 LONGEST_RUN = 4
 UNKNOWN = "und"
 MIN_SCORE = 0.5  # documents whose best language is less likely than this are rejected
 CACHED_WORDS = 200_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:
-    """Log frequencies of words and character runs per language."""
+    """Log frequencies of words and character runs per language.
 
-    def __init__(self, words: dict[str, dict[str, int]], runs: dict[str, dict[str, int]]) -> None:
-        self.languages = sorted({lang for table in (words, runs) for counts in table.values() for lang in counts})
-        self.words = self._log_frequencies(words, lambda word: 0)
-        self.runs = self._log_frequencies(runs, len)
+    Both are fitted on tables of ``lang``, ``entry`` and ``count``.
+    """
+
+    def __init__(self, words: pa.Table, runs: pa.Table) -> None:
+        self.languages = sorted(set(words["lang"].unique().to_pylist()))
+        self.words, self.word_rows = self._log_frequencies(words, lambda word: 0)
+        self.runs, self.run_rows = self._log_frequencies(runs, len)
         self.floor = np.zeros(len(self.languages))
         self.row: dict[str, int] = {}
         self.scores = np.empty((1024, len(self.languages)))
 
-    def _log_frequencies(self, table: dict[str, dict[str, int]], family) -> dict[str, np.ndarray]:
-        """Smoothed log frequency of each entry within its family (runs compete with runs of their length)."""
-        totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(len(self.languages)))
-        rows = {}
-        for entry, counts in table.items():
-            rows[entry] = np.array([counts.get(lang, 0) + 0.5 for lang in self.languages])
-            totals[family(entry)] += rows[entry]
-        return {entry: np.log(row / totals[family(entry)]) for entry, row in rows.items()}
+    def _log_frequencies(self, table: pa.Table, family: Callable[[str], int]) -> tuple[dict[str, int], np.ndarray]:
+        """The row of each entry, and rows of its smoothed log frequency in every language.
+
+        Frequencies are those within an entry's family: runs compete with runs of their length.
+        """
+        coded = table["entry"].combine_chunks().dictionary_encode()
+        entries = coded.dictionary.to_pylist()
+        place = {lang: i for i, lang in enumerate(self.languages)}
+        rows = np.full((len(entries), len(place)), 0.5)
+        rows[coded.indices.to_numpy(), [place[lang] for lang in table["lang"].to_pylist()]] += table["count"].to_numpy()
+        families = np.array([family(entry) for entry in entries], np.int64)
+        for one in np.unique(families):
+            members = families == one
+            rows[members] = np.log(rows[members] / rows[members].sum(axis=0))
+        return {entry: i for i, entry in enumerate(entries)}, rows
 
     def word_scores(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.word_rows[known]
         framed = f"<{word}>"
         total, hits = self.floor.copy(), 0
         for start in range(len(framed)):
             for size in range(LONGEST_RUN, 0, -1):
                 run = self.runs.get(framed[start:start + size])
                 if run is not None:
-                    total += run
+                    total += self.run_rows[run]
                     hits += 1
                     break
         return total / max(hits, 1)
@@ -139,43 +146,37 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
         F.sum("count").alias("count")
     )
 
-    def most_frequent(table: DataFrame, limit: int) -> dict[str, dict[str, int]]:
-        found: dict[str, dict[str, int]] = defaultdict(dict)
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "entry"))
-        for row in table.withColumn("place", place).orderBy("place", F.desc("count"), "lang").limit(limit).collect():
-            found[row["entry"]][row["lang"]] = row["count"]
-        return found
-
-    return LanguageModel(most_frequent(counts, KNOWN_WORDS), most_frequent(pieces, KNOWN_RUNS))
+    return LanguageModel(counts.toArrow(), pieces.toArrow())
 
 
-def classify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), read from ``text`` alone.
+def classify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with its ``language`` and a ``score`` (0 to 1), read from ``text`` alone.
 
     A NULL text and a text without letters are ``und`` with score 0.  Of
     equally likely languages the first in alphabetical order wins.  Columns of
     ``docs`` that already carry these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(language, score)
 
     def classified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=[*batch.schema.names, "lang_pred", "score"],
+                names=[*batch.schema.names, language, score],
             )
         shared.value.forget()
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
     return docs.mapInArrow(classified, schema)
 
 
 def known_language(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with their columns as they are."""
-    found = classify(docs, fit(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*docs.columns)
+    language, score = free_name(docs, "lang_pred"), free_name(docs, "score")
+    found = classify(docs, fit(docs), language, score)
+    return found.where((F.col(language) != UNKNOWN) & (F.col(score) >= min_score)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

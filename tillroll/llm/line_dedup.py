@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.text import free_name
 from tillroll.operators.numbering import with_positions
 from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
@@ -139,30 +140,34 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted, and ``lines_deleted``.
+def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, deleted: str = "lines_deleted") -> DataFrame:
+    """``docs`` with later copies of repeated line runs deleted, and their number of lines as ``deleted``.
 
     A run is deleted when it has at least ``min_words`` words and occurs
     earlier, in order of ``doc_id`` and line.  Copies that overlap the first
     one within a document stay.  A NULL text stays NULL.  Rows without a
     ``doc_id`` are left as they are, and repeated rows (equal in ``doc_id`` and
     ``text``) count as one document and get the same text.  All columns are
-    kept; one already called ``lines_deleted`` is replaced.
+    kept; one already called like ``deleted`` is replaced.
     """
     copy = F.xxhash64("text")
     whole = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", copy.alias("copy"), "text")
     lines = cut_lineage(line_table(whole, min_words).dropDuplicates(PLACE), "lines")
+    columns = [c for c in docs.columns if c.lower() != deleted.lower()]
+    docs = docs.select(*columns)
+    version, cut, split = free_name(docs, "version"), free_name(docs, "cut"), free_name(docs, "split")
     cuts = (
-        repeated_lines(lines).groupBy("doc_id", "copy").agg(F.collect_list("at").alias("_cuts"))
-        .select("doc_id", F.col("copy").alias("_copy"), "_cuts")
+        repeated_lines(lines).groupBy("doc_id", "copy").agg(F.collect_list("at").alias(cut))
+        .select("doc_id", F.col("copy").alias(version), cut)
     )
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cuts"))
-    text = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    joined = docs.drop("lines_deleted").withColumn("_copy", copy).join(cuts, ["doc_id", "_copy"], "left")
-    split = joined.withColumn("_lines", F.when(F.col("_cuts").isNotNull(), F.split("text", "\n", -1)))
-    edited = split.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(text))
-    columns = [c for c in docs.columns if c != "lines_deleted"]
-    return edited.select(*columns, F.coalesce(F.size("_cuts"), F.lit(0)).alias("lines_deleted"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(cut))
+    text = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
+    edited = (
+        docs.withColumn(version, copy).join(cuts, ["doc_id", version], "left")
+        .withColumn(split, F.when(F.col(cut).isNotNull(), F.split("text", "\n", -1)))
+        .withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(text))
+    )
+    return edited.select(*columns, F.coalesce(F.size(cut), F.lit(0)).alias(deleted))
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -171,8 +176,9 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``n_chars``, where there is one, follows the text.  Documents that consist
     of copies altogether are dropped.
     """
-    edited = drop_repeated_runs(docs, min_words)
-    changed = F.col("lines_deleted") > 0
+    deleted = free_name(docs, "lines_deleted")
+    edited = drop_repeated_runs(docs, min_words, deleted)
+    changed = F.col(deleted) > 0
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

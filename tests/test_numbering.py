@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillroll.operators.numbering import ntile_scores, row_numbers, with_positions
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 8, 13])
-@pytest.mark.parametrize("n", [0, 1, 4, 5, 6, 23, 1000])
-def test_tiles_match_builtin_ntile(spark, ranges, n):
-    df = spark.range(n).select(F.col("id"), (F.col("id") % 7).alias("v"))
-    order = [F.col("v").asc(), F.col("id").asc()]
-    ours = ntile_scores(df.repartition(ranges), order, "tile").select("id", "tile")
-    want = df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("tile"))
+@pytest.mark.parametrize("accuracy", [10_000, 10])
+@pytest.mark.parametrize("n", [0, 1, 4, 6, 23, 3000])
+def test_tiles_match_builtin_ntile(spark, n, accuracy):
+    df = spark.range(n).select("id", (F.col("id") % 7).alias("v"), F.expr("CAST(id * 7919 % 1000 AS DECIMAL(12, 2)) / 4").alias("w"))
+    measures = {"tv": F.col("v"), "tw": -F.col("w"), "same": F.lit(1)}
+    ours = ntile_scores(df.repartition(3), measures, "id", accuracy=accuracy).select("id", *measures)
+    want = df.select("id", *[F.ntile(5).over(Window.orderBy(m, "id")).alias(name) for name, m in measures.items()])
     assert sorted(ours.collect()) == sorted(want.collect())
 
 
@@ -31,13 +31,6 @@ def test_row_numbers_are_gapless_and_ordered(spark, ranges):
     assert sorted((r.k, r.rn) for r in got) == [(i, i + 1) for i in range(5000)]
 
 
-def test_tile_sizes_differ_by_at_most_one(spark):
-    df = spark.range(103).select("id")
-    tiles = ntile_scores(df, [F.col("id")], "t").groupBy("t").count().collect()
-    sizes = sorted(r["count"] for r in tiles)
-    assert sizes == [20, 20, 21, 21, 21]
-
-
 def test_positions_include_count(spark):
     df = spark.range(10).select("id")
     got = with_positions(df, [F.col("id")], "_r").select("_r", "_n").collect()

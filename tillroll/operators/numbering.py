@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from tillroll.session import cut_lineage
 
 
-def _idiv(a: Column, b: Column) -> Column:
-    """Exact integer division of non-negative longs."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
-
-
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "_r",
                    ranges: int | None = None) -> DataFrame:
     """Add ``name``, the zero-based position of each row in ``order``, and
@@ -56,24 +51,58 @@ def row_numbers(df: DataFrame, order: list[Column | str], name: str = "row_numbe
     return with_positions(df, order, "_r").withColumn(name, F.col("_r") + 1).drop("_r", "_n")
 
 
-def tile_of(position: Column, count: Column, tiles: int) -> Column:
-    """``ntile`` of a zero-based position among ``count`` rows.
+def tile_starts(count: int, tiles: int) -> list[int]:
+    """Zero-based positions of the first rows of tiles 2, 3, ... as ``ntile`` deals ``count`` rows."""
+    size, larger = divmod(count, tiles)
+    starts = [k * size + min(k, larger) for k in range(1, tiles)]
+    return [start for start in starts if start < count]
+
+
+def ntile_scores(df: DataFrame, measures: dict[str, Column], tie: str, tiles: int = 5,
+                 accuracy: int = 10_000) -> DataFrame:
+    """Add for each of ``measures`` the tile 1..tiles of a row, as ``ntile`` would
+    in ascending order of the measure and then of the unique column ``tie``.
 
-    With ``q, m = divmod(count, tiles)`` the first ``m`` tiles hold ``q + 1``
-    rows and the rest ``q``.
+    Only the first row of each tile has to be found.  Approximate quantiles
+    give a narrow span of values that holds it, exact counts say where the span
+    starts, and only rows inside the spans are sorted.  A span that the counts
+    show to miss its row is widened to all rows.  ``df`` is read several times,
+    so it should be stored; measures and ``tie`` are never NULL.
     """
-    q = _idiv(count, F.lit(tiles))
-    m = F.pmod(count, F.lit(tiles))
-    big = m * (q + 1)
-    first = _idiv(position, q + 1) + 1
-    rest = m + _idiv(position - big, F.greatest(q, F.lit(1))) + 1
-    return F.when(position < big, first).otherwise(rest).cast("int")
-
-
-def ntile_scores(df: DataFrame, order: list[Column | str], name: str, tiles: int = 5) -> DataFrame:
-    """Add ``name``: the tile 1..tiles of each row in ``order``."""
-    pos = with_positions(df, order, "_r")
-    return pos.withColumn(name, tile_of(F.col("_r"), F.col("_n"), tiles)).drop("_r", "_n")
+    keys = {name: f"_m{i}" for i, name in enumerate(measures)}
+    values = df.select(F.col(tie).alias("_tie"), *[measures[name].alias(key) for name, key in keys.items()])
+    count = df.count()
+    starts = tile_starts(count, tiles)
+    borders: dict[str, list] = {key: [] for key in keys.values()}
+    if starts:
+        slack = 2 / accuracy
+        shares = [min(max(start / count + d, 0.0), 1.0) for start in starts for d in (-slack, slack)]
+        near = values.agg(*[F.percentile_approx(key, shares, accuracy).alias(key) for key in borders]).first()
+        spans = [(key, start, near[key][2 * i], near[key][2 * i + 1]) for key in borders for i, start in enumerate(starts)]
+        counts = values.agg(*[
+            F.count_if(test) for key, _, low, high in spans for test in (F.col(key) < F.lit(low), F.col(key) <= F.lit(high))
+        ]).first()
+        inside, wanted, before = [], {}, 0
+        for i, (key, start, low, high) in enumerate(spans):
+            below, up_to = counts[2 * i], counts[2 * i + 1]
+            held = F.col(key).between(F.lit(low), F.lit(high))
+            if not below <= start < up_to:
+                below, up_to, held = 0, count, F.lit(True)
+            inside.append(F.when(held, F.lit(i)))
+            wanted[before + start - below] = key
+            before += up_to - below
+        rows = values.select("*", F.explode(F.array_compact(F.array(*inside))).alias("_span"))
+        measure = {key: [i for i, span in enumerate(spans) if span[0] == key] for key in borders}
+        order = ["_span", *[F.when(F.col("_span").isin(own), F.col(key)) for key, own in measure.items()], "_tie"]
+        for row in with_positions(rows, order, "_place").where(F.col("_place").isin(list(wanted))).collect():
+            key = wanted[row["_place"]]
+            borders[key].append((row[key], row["_tie"]))
+
+    def tile(value: Column, firsts: list) -> Column:
+        reached = [(value > F.lit(v)) | ((value == F.lit(v)) & (F.col(tie) >= F.lit(t))) for v, t in firsts]
+        return sum((r.cast("int") for r in reached), F.lit(1))
+
+    return df.withColumns({name: tile(measures[name], borders[key]) for name, key in keys.items()})
 
 
 BLOCK_BITS = 16

@@ -184,17 +184,18 @@ def rfm_scores(measures: DataFrame, as_of: Column, recent_is_high: bool = False)
     """Exact quintiles of recency, frequency and monetary over all buyers.
 
     Ties are broken by customer id; the tiles are equal-count (the first
-    ``n mod 5`` tiles hold one more buyer), computed with distributed
-    positions rather than a one-partition ``ntile`` window.
+    ``n mod 5`` tiles hold one more buyer), found from the first buyer of each
+    tile rather than by sorting all buyers.
     """
     last = F.col("last_order_date")
-    recency_order = [last.asc() if recent_is_high else last.desc(), F.col("customer_id").asc()]
-    # One row per buyer, materialised once: the three range partitionings
-    # each sample their input, which would otherwise rerun the line join.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    # One row per buyer, stored once: finding the tiles reads it several times.
     scored = cut_lineage(measures.withColumn("days_since_last_order", elapsed_days(last, as_of)), "rfm")
-    scored = ntile_scores(scored, recency_order, "recency_score")
-    scored = ntile_scores(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "frequency_score")
-    scored = ntile_scores(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], "monetary_score")
+    scored = ntile_scores(scored, {
+        "recency_score": last - epoch if recent_is_high else epoch - last,
+        "frequency_score": F.col("frequency"),
+        "monetary_score": F.col("monetary"),
+    }, "customer_id")
     scored = scored.withColumn(
         "rfm_segment", rfm_segment(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"))
     )

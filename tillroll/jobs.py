@@ -19,6 +19,7 @@ from tillroll.operators import dedupe as _dedupe
 from tillroll.operators import stand_in as _stand_in
 from tillroll.plans import analytics as _analytics
 from tillroll.plans import approx as _approx
+from tillroll.plans import customers as _customers
 from tillroll.plans import diagnostics as _diag
 from tillroll.plans import load as _load
 from tillroll.plans import merchandising as _merchandising
@@ -433,6 +434,24 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merchandising.product_demand_forecast(tables(spark, source_dir))
 
 
+# ------------------------------------------------------- customers over time
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in product revenue by new, regained, lost and kept customers and guests."""
+    return _customers.revenue_change_drivers(tables(spark, source_dir))
+
+
+def customer_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer buys in the next three months, with a test on the latest three."""
+    return _customers.customer_purchase_forecast(tables(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products for every customer that they haven't bought yet, with a test on the latest month."""
+    return _customers.product_recommendations(tables(spark, source_dir))
+
+
 # --------------------------------------------------------- approximate reports
 
 

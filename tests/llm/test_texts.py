@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tillroll.llm.bpe import encode_decode, tokenizer_path, vocabulary
 from tillroll.llm.decontaminate import find_leaks, without_leaks
 from tillroll.llm.html_text import extract_main_text, main_text, minimum_cut
-from tillroll.llm.id_coder import BLOCK, decode_blocks, encode_blocks
+from tillroll.llm.id_coder import BLOCK, decode_blocks, encode_blocks, id_frequencies
 from tillroll.llm.language import classify, document_languages, even_share, fit, known_language
 from tillroll.llm.licenses import find_licenses, notice_table
 from tillroll.llm.token_files import read_token_files, write_token_files
@@ -46,13 +46,25 @@ def test_encode_decode_odd_rows(spark):
 
 @pytest.mark.parametrize("ids", [[], [7], [3] * 9000, list(range(BLOCK)), np.random.default_rng(1).integers(0, 99, 9999).tolist()])
 def test_id_blocks_round_trip(ids):
-    assert decode_blocks(encode_blocks(np.array(ids, np.int64), 50_257), 50_257).tolist() == ids
+    frequencies = id_frequencies(np.array(ids, np.int64))
+    assert decode_blocks(encode_blocks(np.array(ids, np.int64), frequencies), frequencies).tolist() == ids
+
+
+def test_unrelated_ids_take_little_more_than_their_entropy():
+    rng = np.random.default_rng(2)
+    ids = rng.zipf(1.3, 60_000) % 40_000
+    frequencies = id_frequencies(ids)
+    shares = np.bincount(ids)[np.bincount(ids) > 0] / len(ids)
+    entropy = -(shares * np.log2(shares)).sum()
+    bits = 8 * sum(map(len, encode_blocks(ids, frequencies))) / len(ids)
+    assert bits < entropy + 1  # guesses from the ids before are of no use here
 
 
 def test_damaged_block_is_reported():
-    blocks = encode_blocks(np.arange(100), 50_257)
+    frequencies = id_frequencies(np.arange(100))
+    blocks = encode_blocks(np.arange(100), frequencies)
     with pytest.raises(ValueError):
-        decode_blocks([blocks[0][:20] + b"\xff\xff" + blocks[0][22:]], 50_257)
+        decode_blocks([blocks[0][:20] + b"\xff\xff" + blocks[0][22:]], frequencies)
 
 
 def test_token_files_hold_documents_in_order(spark, tmp_path):
@@ -235,6 +247,11 @@ def test_licenses_of_similar_wording(spark):
         "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": {"CC-BY-SA-3.0"},
         "# SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Linux-syscall-note)\nimport os": {"MIT", "GPL-2.0"},
     }
+    openings = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.": {"GPL-2.0"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.": {"LGPL-3.0"},
+    }
+    texts |= openings
     df = spark.createDataFrame([(i, f"some words {t} more words", 1) for i, t in enumerate(texts)], SCHEMA)
     got = {i: set() for i in range(len(texts))}
     for r in find_licenses(df, notice_table(spark)).collect():

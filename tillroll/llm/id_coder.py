@@ -5,8 +5,9 @@ state and closed by a checksum, so that a damaged block spoils no other.  In a
 block, order 2 predicts the id that last followed the two ids before, order 1
 the one that last followed the id before, and order 0 the most frequent id.
 How often each order was right lately, at each level of confidence, is mixed
-into the frequencies that a range coder works with; an id that nobody
-predicted is coded evenly among all ids.
+into the frequencies that a range coder works with.  An id that nobody
+predicted is coded by how frequent it is in the whole sequence; these
+frequencies are stored once and every block starts from them.
 
 Blocks are coded side by side: every step handles one id of each block in
 array operations.
@@ -23,6 +24,8 @@ BLOCK = 4096
 TABLE = 4096  # slots for predictions per order and block
 LIMIT = 1 << 11  # frequencies are halved beyond this sum
 
+FREQUENCIES = 1 << 18  # what the frequencies of a sequence's ids are scaled to, about
+
 _U = np.uint64
 _HALF = _U(1 << 32)
 _LOW_HALF = _U((1 << 32) - 1)
@@ -34,11 +37,11 @@ class Predictor:
 
     def __init__(self, lanes: int) -> None:
         self.lane = np.arange(lanes)
-        self.guess = np.zeros((2, lanes, TABLE), np.int64)
+        self.guess = np.zeros((2, lanes, TABLE), np.int32)
         self.trust = np.zeros((2, lanes, TABLE), np.int8)
-        self.seen = np.zeros((lanes, TABLE), np.int32)
+        self.seen = np.zeros((lanes, TABLE), np.int16)
         self.common = np.zeros(lanes, np.int64)
-        self.common_seen = np.zeros(lanes, np.int32)
+        self.common_seen = np.zeros(lanes, np.int16)
         self.before = np.zeros((2, lanes), np.int64)
         self.hits = np.ones((3, lanes, 4, 4), np.int64)  # by order, lane and trust: which order was right
 
@@ -77,12 +80,23 @@ def _settled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return same | tight, np.where(tight, (~low + _U(1)) & _LOW_HALF, span)
 
 
-def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """One byte string per block: number of ids, CRC-32 of the ids, code words."""
+def id_frequencies(ids: np.ndarray) -> np.ndarray:
+    """Scaled frequencies of the ids from 0 to the largest; only ids that don't occur have 0."""
+    counts = np.bincount(ids).astype(np.int64)
+    return np.where(counts > 0, 1 + counts * FREQUENCIES // max(len(ids), 1), 0).astype("<u4")
+
+
+def encode_blocks(ids: np.ndarray, frequencies: np.ndarray) -> list[bytes]:
+    """One byte string per block: number of ids, CRC-32 of the ids, code words.
+
+    ``frequencies`` are those of :func:`id_frequencies`, which decoding needs too.
+    """
+    among_all = frequencies.astype(_U)
+    ends_of_all = np.cumsum(among_all)
     starts = np.arange(0, len(ids), BLOCK)
     sizes = np.minimum(len(ids) - starts, BLOCK)
     lanes = len(starts)
-    padded = np.zeros(lanes * BLOCK, np.int64)
+    padded = np.full(lanes * BLOCK, ids[0] if len(ids) else 0, np.int64)  # only ids that occur can be coded
     padded[: len(ids)] = ids
     padded = padded.reshape(lanes, BLOCK)
     model, low, span = Predictor(lanes), np.zeros(lanes, _U), np.full(lanes, ~_U(0), _U)
@@ -90,16 +104,16 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     used = np.zeros(lanes, np.int64)
     for step in range(int(sizes.max(initial=0))):
         now = padded[:, step]
-        guesses, frequencies = model.predict()
+        guesses, mixed = model.predict()
         branch = np.where(guesses[0] == now, 0, np.where(guesses[1] == now, 1, np.where(guesses[2] == now, 2, 3)))
-        below = (np.cumsum(frequencies, axis=1) - frequencies)[model.lane, branch].astype(_U)
-        share = span // frequencies.sum(axis=1).astype(_U)
+        below = (np.cumsum(mixed, axis=1) - mixed)[model.lane, branch].astype(_U)
+        share = span // mixed.sum(axis=1).astype(_U)
         low = low + share * below
-        span = share * frequencies[model.lane, branch].astype(_U)
-        share = span // _U(vocabulary)
+        span = share * mixed[model.lane, branch].astype(_U)
+        share = span // ends_of_all[-1]
         free = branch == 3
-        low = np.where(free, low + share * now.astype(_U), low)
-        span = np.where(free, share, span)
+        low = np.where(free, low + share * (ends_of_all[now] - among_all[now]), low)
+        span = np.where(free, share * among_all[now], span)
         model.update(now, branch)
         out, span = _settled(low, span)
         while out.any():
@@ -120,8 +134,10 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     ]
 
 
-def decode_blocks(blocks: list[bytes], vocabulary: int) -> np.ndarray:
+def decode_blocks(blocks: list[bytes], frequencies: np.ndarray) -> np.ndarray:
     """The ids of :func:`encode_blocks`; raises ``ValueError`` when a checksum does not match."""
+    among_all = frequencies.astype(_U)
+    ends_of_all = np.cumsum(among_all)
     heads = [struct.unpack_from("<II", block) for block in blocks]
     lanes, sizes = len(blocks), np.array([n for n, _ in heads], np.int64)
     words = np.zeros((lanes, max([len(b) // 4 for b in blocks], default=0) + 4), _U)
@@ -132,20 +148,21 @@ def decode_blocks(blocks: list[bytes], vocabulary: int) -> np.ndarray:
     code, used = (words[:, 0] << _WORD) | words[:, 1], np.full(lanes, 2)
     ids = np.zeros((lanes, BLOCK), np.int64)
     for step in range(int(sizes.max(initial=0))):
-        guesses, frequencies = model.predict()
-        ends = np.cumsum(frequencies, axis=1)
+        guesses, mixed = model.predict()
+        ends = np.cumsum(mixed, axis=1)
         share = span // ends[:, 3].astype(_U)
         value = np.minimum((code - low) // share, (ends[:, 3] - 1).astype(_U)).astype(np.int64)
         branch = (value[:, None] >= ends[:, :3]).sum(axis=1)
-        frequency = frequencies[model.lane, branch]
+        frequency = mixed[model.lane, branch]
         low = low + share * (ends[model.lane, branch] - frequency).astype(_U)
         span = share * frequency.astype(_U)
-        share = span // _U(vocabulary)
+        share = span // ends_of_all[-1]
         free = branch == 3
-        even = np.minimum((code - low) // np.maximum(share, _U(1)), _U(vocabulary - 1))
-        now = np.where(free, even.astype(np.int64), guesses[np.minimum(branch, 2), model.lane])
-        low = np.where(free, low + share * even, low)
-        span = np.where(free, share, span)
+        place = np.minimum((code - low) // np.maximum(share, _U(1)), ends_of_all[-1] - _U(1))
+        unguessed = np.searchsorted(ends_of_all, place, side="right")
+        now = np.where(free, unguessed, guesses[np.minimum(branch, 2), model.lane])
+        low = np.where(free, low + share * (ends_of_all[unguessed] - among_all[unguessed]), low)
+        span = np.where(free, share * among_all[unguessed], span)
         ids[:, step] = now
         model.update(now, branch)
         out, span = _settled(low, span)

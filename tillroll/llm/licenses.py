@@ -10,11 +10,11 @@ from tillroll.llm.text import word_list
 from tillroll.sources.export import read_table
 
 _GNU = (
-    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
-    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991", "1989, 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007", "2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999", "1991, 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007", "2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007", "2007"),
 )
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
@@ -69,13 +69,13 @@ NOTICES = (
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
      ("Public License 2.0",)),
     *((license, f"This work is licensed under the {name}, version {version}.", (name, f"version {version}"))
-      for license, name, version, _ in _GNU),
+      for license, name, version, *_ in _GNU),
     *((license, "This program is free software: you can redistribute it and/or modify it under the terms of the "
                 f"{name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
                 "later version", (name, f"version {version} of"))
-      for license, name, version, _ in _GNU),
-    *((license, f"{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc.", (name, f"version {version} {date.split()[0]}"))
-      for license, name, version, date in _GNU),
+      for license, name, version, *_ in _GNU),
+    *((license, f"{name} Version {version}, {date} Copyright (C) {years} Free Software Foundation, Inc.", (name, f"version {version} {date.split()[0]}"))
+      for license, name, version, date, years in _GNU),
     # Without a version, any version may be chosen.
     ("GPL-1.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                          "General Public License as published by the Free Software Foundation", ("GNU General Public License",)),

@@ -1,8 +1,8 @@
 """Token files: every document's ids in ascending order of ``doc_id``, compressed.
 
 A dataset of token files is a folder of Parquet files.  Each row is a segment
-of whole documents: their ids and lengths, and the compressed ids as blocks
-(see :mod:`tillroll.llm.id_coder`).  Segments are numbered within their part,
+of whole documents: their ids and lengths, the frequencies of the token ids in
+it, and the compressed ids as blocks (see :mod:`tillroll.llm.id_coder`).  Segments are numbered within their part,
 and parts follow the order of documents, so the place of each id in the whole
 sequence follows from the segment lengths alone.
 """
@@ -19,13 +19,27 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.bpe import tokenizer_path
-from tillroll.llm.id_coder import decode_blocks, encode_blocks
+from tillroll.llm.id_coder import decode_blocks, encode_blocks, id_frequencies
 from tillroll.session import job_output_dir
 from tillroll.sources.export import read_table
 
 END_ID = 0
-SEGMENT_IDS = 1 << 21  # a segment is closed once it has this many ids
-TEXTS_AT_ONCE = 256
+SEGMENT_IDS = 1 << 20  # a segment is closed once it has this many ids
+LETTERS_AT_ONCE = 1 << 20  # texts are encoded together up to this length, since encodings take far more memory than ids
+
+
+def in_portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts with the place of the first, as many at a time as stay within the length; NULL is empty."""
+    start, portion, letters = 0, [], 0
+    for i, text in enumerate(texts):
+        text = text.as_py() or ""
+        if portion and letters + len(text) > LETTERS_AT_ONCE:
+            yield start, portion
+            start, portion, letters = i, [], 0
+        portion.append(text)
+        letters += len(text)
+    if portion:
+        yield start, portion
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -41,27 +55,26 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
-        vocabulary = tokenizer.get_vocab_size()
         doc_ids: list = []
         waiting: list[np.ndarray] = []
         number = 0
 
         def closed(id_type: pa.DataType) -> pa.RecordBatch:
             ids = np.concatenate(waiting)
+            frequencies = id_frequencies(ids)
             return pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int64()), pa.array([len(ids)], pa.int64()), pa.array([vocabulary], pa.int32()),
+                [pa.array([number], pa.int64()), pa.array([len(ids)], pa.int64()),
+                 pa.array([zlib.compress(frequencies.tobytes())], pa.binary()),
                  pa.array([doc_ids], pa.list_(id_type)), pa.array([[len(w) for w in waiting]], pa.list_(pa.int64())),
-                 pa.array([encode_blocks(ids, vocabulary)], pa.list_(pa.binary()))],
-                names=["segment", "n_ids", "vocabulary", "doc_ids", "lengths", "blocks"],
+                 pa.array([encode_blocks(ids, frequencies)], pa.list_(pa.binary()))],
+                names=["segment", "n_ids", "frequencies", "doc_ids", "lengths", "blocks"],
             )
 
         id_type = None
         for batch in batches:
             id_type = batch.column("doc_id").type
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                piece = batch.slice(start, TEXTS_AT_ONCE)
-                texts = [text or "" for text in piece.column("text").to_pylist()]
-                for doc_id, found in zip(piece.column("doc_id").to_pylist(),
+            for start, texts in in_portions(batch.column("text")):
+                for doc_id, found in zip(batch.column("doc_id").slice(start, len(texts)).to_pylist(),
                                          tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                     doc_ids.append(doc_id)
                     waiting.append(np.array([*found.ids, end_id], dtype="<u4"))
@@ -73,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(
-        segments, f"segment bigint, n_ids bigint, vocabulary int, doc_ids array<{kind}>, lengths array<bigint>, blocks array<binary>"
+        segments, f"segment bigint, n_ids bigint, frequencies binary, doc_ids array<{kind}>, lengths array<bigint>, blocks array<binary>"
     ).select(F.spark_partition_id().alias("part"), "*").write.mode("errorifexists").parquet(path)
 
 
@@ -98,7 +111,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                ids = decode_blocks(row.column("blocks")[0].as_py(), row.column("vocabulary")[0].as_py())
+                frequencies = np.frombuffer(zlib.decompress(row.column("frequencies")[0].as_py()), "<u4")
+                ids = decode_blocks(row.column("blocks")[0].as_py(), frequencies)
                 lengths = np.array(row.column("lengths")[0].as_py(), np.int64)
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
@@ -107,7 +121,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    return stored.join(starts, ["part", "segment"]).select("first", "vocabulary", "doc_ids", "lengths", "blocks").mapInArrow(
+    return stored.join(starts, ["part", "segment"]).select("first", "frequencies", "doc_ids", "lengths", "blocks").mapInArrow(
         documents, f"doc_id {kind}, start bigint, n_tokens bigint, ids array<int>"
     )
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll import jobs
 from tillroll.operators.dedupe import dedupe_rows
-from tillroll.plans import publish, reports
+from tillroll.plans import load, publish, reports
 from tillroll.sources.export import read_export
 from tillroll.sources.tables import read_tables
 
@@ -79,3 +80,17 @@ def test_top_k_does_not_sort_everything(stored):
 def test_ranked_top_k_limits_groups_before_the_shuffle(stored):
     text = plan_text(reports.top_products_by_country(stored))
     assert "WindowGroupLimit" in text
+
+
+def test_raw_rows_are_not_combined_before_their_shuffle(spark, sf_small):
+    # Nearly all rows are distinct, so a task would hold all of its input.
+    plan = plan_text(dedupe_rows(read_export(spark, sf_small).lines))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_restatement_shuffles_the_raw_rows_once(spark, sf_small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(load, "cut_lineage", lambda df, label: seen.append(label) or df)
+    jobs.late_drop_restatement(spark, sf_small)
+    assert seen == ["typed"]

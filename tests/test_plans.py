@@ -5,8 +5,10 @@ read only what they need, and top-k instead of full sorts."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.config import EXPORT_FIELDS
 from tillroll.operators.dedupe import dedupe_rows
 from tillroll.plans import load, publish, reports
 from tillroll.sources.export import read_export
@@ -94,3 +96,14 @@ def test_restatement_shuffles_the_raw_rows_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(load, "cut_lineage", lambda df, label: seen.append(label) or df)
     jobs.late_drop_restatement(spark, sf_small)
     assert seen == ["typed"]
+
+
+def test_stored_rows_keep_the_lines_of_an_invoice_together(spark):
+    rows = [(1, i, str(i % 40), f"A{i}", "MUG", "1", "01/05/2023 09:00", "2.50", str(i % 40), "France") for i in range(400)]
+    lines = spark.createDataFrame(rows, ["drop_id", "row_no", *EXPORT_FIELDS])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = dedupe_rows(lines).select("invoice_no", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(placed) == 40 and len({r.task for r in placed}) > 1

@@ -107,3 +107,7 @@ def test_stored_rows_keep_the_lines_of_an_invoice_together(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(placed) == 40 and len({r.task for r in placed}) > 1
+
+
+def test_audit_counts_the_stored_rows_without_reading_the_export_again(spark, sf_small):
+    assert not [f for f in jobs.load_audit(spark, sf_small).inputFiles() if "export_lines" in f]

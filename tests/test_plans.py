@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fixtures import write_export
 from tillroll import jobs
 from tillroll.config import EXPORT_FIELDS
 from tillroll.operators.dedupe import dedupe_rows
@@ -109,5 +110,22 @@ def test_stored_rows_keep_the_lines_of_an_invoice_together(spark):
     assert len(placed) == 40 and len({r.task for r in placed}) > 1
 
 
+def test_stored_rows_hold_raw_measures_of_bad_rows_only(spark, tmp_path):
+    rows = [("1", "A", "MUG", "2", "01/05/2023 09:00", "2.50", "7", "France"),
+            ("1", "B", "MUG", "two", "01/05/2023 09:00", "2.50", "7", "France")]
+    p = jobs.prepared(spark, write_export(str(tmp_path), rows))
+    kept = p.typed.orderBy("row_no").select("quantity", "unit_price", "_qty").collect()
+    assert [tuple(r) for r in kept] == [(None, None, 2), ("two", "2.50", None)]
+    assert [tuple(r) for r in p.quarantine.collect()] == [(1, 2, "quantity", "two")]
+
+
 def test_audit_counts_the_stored_rows_without_reading_the_export_again(spark, sf_small):
     assert not [f for f in jobs.load_audit(spark, sf_small).inputFiles() if "export_lines" in f]
+
+
+def test_load_stores_its_rows_once_before_the_tables(spark, sf_small, monkeypatch):
+    seen = []
+    for module in (load, publish):
+        monkeypatch.setattr(module, "cut_lineage", lambda df, label: seen.append(label) or df, raising=False)
+    publish.stage(read_export(spark, sf_small))
+    assert seen == ["typed"]

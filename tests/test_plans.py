@@ -12,6 +12,7 @@ from tillroll import jobs
 from tillroll.config import EXPORT_FIELDS
 from tillroll.operators.dedupe import dedupe_rows
 from tillroll.plans import load, publish, reports
+from tillroll.plans.merchandising import match_returns_to_sales
 from tillroll.sources.export import read_export
 from tillroll.sources.tables import read_tables
 
@@ -129,3 +130,8 @@ def test_load_stores_its_rows_once_before_the_tables(spark, sf_small, monkeypatc
         monkeypatch.setattr(module, "cut_lineage", lambda df, label: seen.append(label) or df, raising=False)
     publish.stage(read_export(spark, sf_small))
     assert seen == ["typed"]
+
+
+def test_only_sales_of_returned_products_are_compared_with_returns(stored):
+    plan = plan_text(match_returns_to_sales(stored))
+    assert "LeftSemi" in plan and plan.count("invoice_lines") == 0

@@ -30,13 +30,15 @@ def match_returns_to_sales(t: Tables, guest_id: int = C.GUEST_ID) -> DataFrame:
     Lines are compared inside each month of a customer and product, and a
     return without a sale in its month takes the last one of an earlier month.
     So even a customer who buys one product all the time is spread over tasks.
+    Sales of what a customer never returned are left out before that.
     """
     key = ["customer_id", "stock_code"]
+    lines = cut_lineage(R.product_lines(t).where(F.col("customer_id") != guest_id).select(
+        *key, "invoice_date", "is_cancelled", "invoice_line_id", "invoice_no", "quantity", "line_revenue",
+    ), "lines")
+    returned = lines.where("is_cancelled = 1").select(*key).distinct()
     sale = F.when(F.col("is_cancelled") == 0, F.struct("invoice_date", "invoice_line_id", "invoice_no", "quantity"))
-    events = R.product_lines(t).where(F.col("customer_id") != guest_id).select(
-        *key, month_of("invoice_date").alias("month"), "invoice_date", "is_cancelled", "invoice_line_id",
-        "invoice_no", "quantity", "line_revenue", sale.alias("sale"),
-    )
+    events = lines.join(returned, key, "left_semi").withColumns({"month": month_of("invoice_date"), "sale": sale})
     in_month = Window.partitionBy(*key, "month").orderBy("invoice_date", "is_cancelled", "invoice_line_id")
     returns = events.withColumn("in_month", F.last("sale", ignorenulls=True).over(in_month)).where("is_cancelled = 1")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_near_duplicate
 from tillroll.llm.exact_dedup import group_copies
 from tillroll.llm.graph import connected_components
-from tillroll.llm.jaccard_join import near_duplicates, one_of_each_group
+from tillroll.llm.jaccard_join import near_duplicates, one_of_each_group, with_partners
 from tillroll.llm.line_dedup import drop_repeated_runs, without_repeated_runs
 
 SCHEMA = "doc_id bigint, text string, copy int, leader string"
@@ -145,3 +145,9 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (group_copies, near_duplicates, drop_repeated_runs):
         assert operator(empty).count() == 0
+
+
+def test_hashes_are_shuffled_once_to_find_shared_ones(spark):
+    hashes = spark.range(100).selectExpr("id", "5L AS size", "id % 7 AS hash")
+    plan = with_partners(hashes, 80)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(hash") == 1

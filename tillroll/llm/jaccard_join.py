@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import connected_components
@@ -79,9 +79,10 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def with_partners(hashes: DataFrame, percent: int) -> DataFrame:
     """Keep the hashes ``(id, size, hash)`` that several sets hold, of sets that hold enough of them."""
-    common = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Counted where the hashes lie together, so that they are shuffled once.
+    sets = F.count(F.lit(1)).over(Window.partitionBy("hash"))
     held = (
-        hashes.join(common, "hash").groupBy("id", "size")
+        hashes.withColumn("sets", sets).where("sets > 1").groupBy("id", "size")
         .agg(F.collect_list(F.struct("sets", "hash")).alias("held"))
         .where(F.size("held") >= shared_in_heads(F.col("size"), percent))
     )

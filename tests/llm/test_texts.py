@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,6 +45,16 @@ def test_encode_decode_odd_rows(spark):
     assert encode_decode(df.limit(0), tokenizer_path()).count() == 0
 
 
+def test_workers_keep_no_vocabulary_after_a_task(spark):
+    def kept(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([vocabulary.cache_info().currsize] * len(batch))], names=["n"])
+
+    df = spark.range(40).selectExpr("id AS doc_id", "'some text' AS text").repartition(8)
+    assert encode_decode(df, tokenizer_path()).count() == 40
+    assert {r["n"] for r in spark.range(0, 40, 1, 8).mapInArrow(kept, "n bigint").collect()} == {0}
+
+
 @pytest.mark.parametrize("ids", [[], [7], [3] * 9000, list(range(BLOCK)), np.random.default_rng(1).integers(0, 99, 9999).tolist()])
 def test_id_blocks_round_trip(ids):
     frequencies = id_frequencies(np.array(ids, np.int64))
@@ -107,6 +118,17 @@ def test_rare_languages_are_learned(spark):
     assert (even_share([4000, 2], 200), even_share([3, 4], 10), even_share([], 5)) == (198, 4, 0)
 
 
+def test_learned_words_are_held_once(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(20)] + [(50 + i, "le chat et le chien", "fr") for i in range(20)]
+    model = fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    learned = dict(model.row)
+    assert set(learned) == {"the", "cat", "and", "dog", "le", "chat", "et", "chien"}
+    first = model.predict("the dogs and the cats")
+    assert set(model.row) == {*learned, "dogs", "cats"}
+    model.forget()
+    assert model.row == learned and model.predict("the dogs and the cats") == first
+
+
 # A made-up page with the usual surroundings of an article.
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header>Site <a href=x>Home</a></header><div class="cookie-notice">We use cookies on this site, please accept them all.</div>

@@ -15,6 +15,7 @@ Decoding copies each id's bytes out of one buffer by an offset table.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -41,6 +42,8 @@ SPLIT = regex.compile(
 
 # Encodings of distinct words kept by one task before it starts afresh.
 KEPT_WORDS = 400_000
+# Neighbouring tokens for which one task keeps whether they are compatible.
+KEPT_PAIRS = 50_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -66,6 +69,7 @@ class Vocabulary:
         self.lengths = np.array(self.width, dtype=np.int64)
         self.offsets = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         self.buffer = np.frombuffer(b"".join(self.piece), dtype=np.uint8)
+        self.decimal = [str(i) for i in range(self.size)]
 
         self.pair_rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -81,10 +85,10 @@ class Vocabulary:
         for p, i in self.ids.items():
             self.matcher.add_word(p.decode("latin-1"), i)
         self.matcher.make_automaton()
-        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=KEPT_PAIRS)(self._compatible)
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({specials})") if specials else None
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _longest_start(self, piece: bytes) -> int | None:
         """The longest other token that ``piece`` starts with."""
@@ -138,20 +142,15 @@ class Vocabulary:
                 before = out[-1] if out else -1
         return out
 
-    def forget(self) -> None:
-        """Free what was kept of earlier words; worker processes outlive their tasks."""
-        self.known.clear()
-        self.compatible.cache_clear()
-
-    def _remember(self, word: str) -> tuple[bytes, str]:
+    def _remember(self, word: str) -> bytes:
         if len(self.known) >= KEPT_WORDS:
             self.known.clear()
         ids = self.encode_word(word.encode())
-        entry = self.known[word] = (struct.pack(f"<{len(ids)}I", *ids), ",".join(map(str, ids)))
+        entry = self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return entry
 
-    def _entries(self, text: str) -> list[tuple[bytes, str]]:
-        """What is known about each word of a text, special tokens aside."""
+    def _entries(self, text: str) -> list[bytes]:
+        """The packed ids of each word of a text, special tokens aside."""
         words = SPLIT.findall(text)
         return [entry or self._remember(word) for entry, word in zip(map(self.known.get, words), words)]
 
@@ -163,8 +162,9 @@ class Vocabulary:
             entries = []
             for part in self.special_pattern.split(text):
                 token = self.special.get(part)
-                entries += self._entries(part) if token is None else [(struct.pack("<I", token), str(token))]
-        return np.frombuffer(b"".join([e[0] for e in entries]), dtype="<u4"), ",".join([e[1] for e in entries])
+                entries += self._entries(part) if token is None else [struct.pack("<I", token)]
+        ids = np.frombuffer(b"".join(entries), dtype="<u4")
+        return ids, ",".join(map(self.decimal.__getitem__, ids.tolist()))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are not UTF-8 become U+FFFD."""
@@ -177,10 +177,16 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def vocabulary(source: str) -> Vocabulary:
-    """A vocabulary, built once per worker process."""
+    """A vocabulary, built once until :func:`free_vocabularies` is called."""
     return Vocabulary(source)
 
 
+def free_vocabularies() -> None:
+    """Free vocabularies and what they kept of earlier words; worker processes outlive their tasks."""
+    vocabulary.cache_clear()
+    gc.collect()  # a vocabulary refers to itself
+
+
 def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -208,7 +214,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                  pa.array(text_hash, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
-        coder.forget()
+        del coder
+        free_vocabularies()
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)

@@ -43,11 +43,11 @@ class LanguageModel:
 
     def __init__(self, words: pa.Table, runs: pa.Table) -> None:
         self.languages = sorted(set(words["lang"].unique().to_pylist()))
-        self.words, self.word_rows = self._log_frequencies(words, lambda word: 0)
+        # Rows of scores by word: the words that the model has met, then unseen words of the current task.
+        self.row, self.scores = self._log_frequencies(words, lambda word: 0)
+        self.met = len(self.row)
         self.runs, self.run_rows = self._log_frequencies(runs, len)
         self.floor = np.zeros(len(self.languages))
-        self.row: dict[str, int] = {}
-        self.scores = np.empty((1024, len(self.languages)))
 
     def _log_frequencies(self, table: pa.Table, family: Callable[[str], int]) -> tuple[dict[str, int], np.ndarray]:
         """The row of each entry, and rows of its smoothed log frequency in every language.
@@ -65,10 +65,7 @@ class LanguageModel:
             rows[members] = np.log(rows[members] / rows[members].sum(axis=0))
         return {entry: i for i, entry in enumerate(entries)}, rows
 
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return self.word_rows[known]
+    def unseen_scores(self, word: str) -> np.ndarray:
         framed = f"<{word}>"
         total, hits = self.floor.copy(), 0
         for start in range(len(framed)):
@@ -81,15 +78,16 @@ class LanguageModel:
         return total / max(hits, 1)
 
     def forget(self) -> None:
-        """Free the scores kept of earlier words; worker processes outlive their tasks."""
-        self.row = {}
-        self.scores = np.empty((1024, len(self.languages)))
+        """Free the scores kept of unseen words; worker processes outlive their tasks."""
+        while len(self.row) > self.met:
+            self.row.popitem()
+        self.scores = self.scores[: self.met].copy()
 
     def _row_of(self, word: str) -> int:
         at = self.row[word] = len(self.row)
         if at == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.empty_like(self.scores)])
-        self.scores[at] = self.word_scores(word)
+            self.scores = np.concatenate([self.scores, np.empty((CACHED_WORDS // 8, len(self.languages)))])
+        self.scores[at] = self.unseen_scores(word)
         return at
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -97,8 +95,8 @@ class LanguageModel:
         words = _LETTERS.findall((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.row) > CACHED_WORDS:
-            self.row.clear()
+        if len(self.row) - self.met > CACHED_WORDS:
+            self.forget()
         rows = [self._row_of(word) if at is None else at for at, word in zip(map(self.row.get, words), words)]
         total = self.scores[rows].sum(axis=0)
         best = int(total.argmax())

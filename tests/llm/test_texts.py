@@ -17,7 +17,7 @@ from tillroll.llm.html_text import extract_main_text, main_text, minimum_cut
 from tillroll.llm.id_coder import BLOCK, decode_blocks, encode_blocks, id_frequencies
 from tillroll.llm.language import classify, document_languages, even_share, fit, known_language
 from tillroll.llm.licenses import find_licenses, notice_table
-from tillroll.llm.token_files import read_token_files, write_token_files
+from tillroll.llm.token_files import in_portions, read_token_files, write_token_files
 from tillroll.llm.url_rules import judge_urls, rule_table
 
 SCHEMA = "doc_id bigint, text string, ids int"
@@ -89,6 +89,13 @@ def test_token_files_hold_documents_in_order(spark, tmp_path):
     assert sorted(map(tuple, read_token_files(spark, f"{tmp_path}/tokens").collect())) == want
 
 
+def test_texts_are_encoded_in_small_portions():
+    texts = ["a" * 100_000, None, *["b" * 100_000] * 20, "c" * 2_000_000, "d"]
+    portions = list(in_portions(pa.array(texts)))
+    assert [text for _, portion in portions for text in portion] == [text or "" for text in texts]
+    assert all(len(portion) == 1 or sum(map(len, portion)) <= 300_000 for _, portion in portions)
+
+
 def test_languages_held_out(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}

@@ -9,6 +9,7 @@ sequence follows from the segment lengths alone.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +26,7 @@ from tillroll.sources.export import read_table
 
 END_ID = 0
 SEGMENT_IDS = 1 << 20  # a segment is closed once it has this many ids
-LETTERS_AT_ONCE = 1 << 20  # texts are encoded together up to this length, since encodings take far more memory than ids
+LETTERS_AT_ONCE = 1 << 18  # texts are encoded together up to this length, since encodings take far more memory than ids
 
 
 def in_portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -54,6 +55,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; threads of the tokenizer would each hold memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
         doc_ids: list = []
         waiting: list[np.ndarray] = []

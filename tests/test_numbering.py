@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.numbering import ntile_scores, row_numbers, with_positions
+from tillroll.operators.numbering import (
+    block_of,
+    file_order_numbers,
+    ntile_scores,
+    numbers_in_block,
+    row_numbers,
+    with_positions,
+)
 
 
 @pytest.mark.parametrize("accuracy", [10_000, 10])
@@ -35,3 +42,11 @@ def test_positions_include_count(spark):
     df = spark.range(10).select("id")
     got = with_positions(df, [F.col("id")], "_r").select("_r", "_n").collect()
     assert sorted(got) == [(i, 10) for i in range(10)]
+
+
+def test_numbers_in_one_block_equal_those_with_offsets(spark):
+    rows = spark.range(500).select(((F.col("id") * 7919) % 500 * 3 + 7 * 2**16).cast("decimal(38,0)").alias("_pos"))
+    assert rows.select(block_of(F.col("_pos"))).distinct().count() == 1
+    ours = numbers_in_block(rows, "n")
+    assert ours.schema["n"].dataType == file_order_numbers(rows, "n").schema["n"].dataType
+    assert sorted(ours.collect()) == sorted(file_order_numbers(rows, "n").collect())

@@ -15,7 +15,6 @@ Decoding copies each id's bytes out of one buffer by an offset table.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import json
 import os
@@ -29,6 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.memory import return_freed_memory
 from tillroll.sources.export import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -184,7 +184,7 @@ def vocabulary(source: str) -> Vocabulary:
 def free_vocabularies() -> None:
     """Free vocabularies and what they kept of earlier words; worker processes outlive their tasks."""
     vocabulary.cache_clear()
-    gc.collect()  # a vocabulary refers to itself
+    return_freed_memory()  # collects garbage too, since a vocabulary refers to itself
 
 
 def encode_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

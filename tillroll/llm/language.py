@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.memory import return_freed_memory
 from tillroll.llm.text import free_name
 from tillroll.session import cut_lineage
 from tillroll.sources.export import read_table
@@ -165,6 +166,7 @@ def classify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred",
                 names=[*batch.schema.names, language, score],
             )
         shared.value.forget()
+        return_freed_memory()
 
     schema = T.StructType([*docs.schema.fields, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
     return docs.mapInArrow(classified, schema)
